@@ -62,7 +62,7 @@ def trim_spaces(c: Column) -> Column:
 
 def month_start(c: Column) -> Column:
     """'Dec-2018' (month in any case) gives 2018-12-01; anything else gives NULL."""
-    return F.when(c.rlike(MONTH_YEAR_PATTERN), F.try_to_date(F.initcap(c), F.lit("MMM-yyyy")))
+    return F.when(c.rlike(MONTH_YEAR_PATTERN), F.try_to_date(F.initcap(c), "MMM-yyyy"))
 
 
 def percent_to_fraction(c: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import checks, publish
-from loanbook.plans import calendar, quality, staging
+from loanbook.plans import calendar, marts, payments, quality, servicing, staging
 from loanbook.schemas import RAW_LOAN_COLUMNS, STG_LOAN_NAMES
 from loanbook.session import new_work_dir, read_table, use_utc
 
@@ -114,3 +114,220 @@ def check_funded_not_above_requested(spark: SparkSession, base_dir: str) -> Data
     return checks.check_business_rule(stg, F.col("funded_amount") <= F.col("loan_amount")).select(
         "loan_id", "loan_amount", "funded_amount"
     )
+
+
+# --- payments ----------------------------------------------------------------------------------------
+
+def _payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "payments")
+
+
+def multi_payment_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.multi_payment_months(_payments(spark, base_dir))
+
+
+def payment_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.payment_shortfall(_payments(spark, base_dir), loans(spark, base_dir))
+
+
+def payment_anomaly_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the review queue and publish it as the ``payment_anomaly_review`` view."""
+    use_utc(spark)
+    queue = payments.payment_anomaly_review(_payments(spark, base_dir), loans(spark, base_dir))
+    return publish.materialize_view(queue, "payment_anomaly_review")
+
+
+def missed_payment_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.missed_payment_months(_payments(spark, base_dir), loans(spark, base_dir))
+
+
+def monthly_collections(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.monthly_collections(_payments(spark, base_dir), loans(spark, base_dir))
+
+
+def paid_to_date_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.paid_to_date_reconciliation(_payments(spark, base_dir), loans(spark, base_dir))
+
+
+def payment_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.payment_running_totals(_payments(spark, base_dir), loans(spark, base_dir))
+
+
+def vintage_collection_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.vintage_collection_curves(_payments(spark, base_dir), loans(spark, base_dir))
+
+
+def delinquency_aging(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.delinquency_aging(_payments(spark, base_dir), loans(spark, base_dir))
+
+
+def build_fct_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the payment fact table and return the stored rows."""
+    use_utc(spark)
+    fct = payments.fct_payments(_payments(spark, base_dir), loans(spark, base_dir), calendar.dim_date(spark))
+    return publish.materialize_table(fct, new_work_dir(spark, "fct_payments"))
+
+
+def payment_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.payment_channel_mix(_payments(spark, base_dir))
+
+
+def payment_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.payment_arrival_lag(_payments(spark, base_dir))
+
+
+def payments_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.payments_by_weekday(_payments(spark, base_dir), calendar.dim_date(spark))
+
+
+def approx_payment_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.approx_payment_quantiles(_payments(spark, base_dir), loans(spark, base_dir))
+
+
+def approx_monthly_paying_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.approx_monthly_paying_loans(_payments(spark, base_dir))
+
+
+def autopay_loop_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.autopay_loop_bursts(_payments(spark, base_dir))
+
+
+# --- marts -------------------------------------------------------------------------------------------
+
+def _dimension_job(name: str):
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        use_utc(spark)
+        dim = marts.dimension(loans(spark, base_dir), name)
+        return publish.materialize_table(dim, new_work_dir(spark, name))
+
+    job.__name__ = name
+    job.__doc__ = f"Write the {name} dimension from the loan basis and return the stored table."
+    return job
+
+
+dim_grade = _dimension_job("dim_grade")
+dim_purpose = _dimension_job("dim_purpose")
+dim_state = _dimension_job("dim_state")
+dim_loan_status = _dimension_job("dim_loan_status")
+dim_borrower = _dimension_job("dim_borrower")
+
+
+def fct_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the loan fact table and return the stored table."""
+    use_utc(spark)
+    return publish.materialize_table(marts.fct_loans(loans(spark, base_dir)), new_work_dir(spark, "fct_loans"))
+
+
+def build_loan_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the five dimensions, the loan fact and the calendar; report each table's row count.
+
+    The loan basis is written once and every table is derived from the stored copy, so the raw table
+    is staged and deduplicated a single time.
+    """
+    use_utc(spark)
+    root = new_work_dir(spark, "star")
+    basis = publish.materialize_table(loans(spark, base_dir), f"{root}/_loans")
+    return star_schema(spark, basis, root)
+
+
+def star_schema(spark: SparkSession, basis: DataFrame, root: str) -> DataFrame:
+    """Write dimensions, fact and calendar under ``root`` from a stored loan basis; row counts per table."""
+    tables = {name: marts.dimension(basis, name) for name in marts.DIMENSIONS}
+    tables["fct_loans"] = marts.fct_loans(basis)
+    tables["dim_date"] = calendar.dim_date(spark)
+    counts = []
+    for name, df in tables.items():
+        stored = publish.materialize_table(df, f"{root}/{name}")
+        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.portfolio_summary(loans(spark, base_dir))
+
+
+def fico_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.fico_migration(loans(spark, base_dir))
+
+
+def small_business_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.small_business_slice(loans(spark, base_dir))
+
+
+def small_business_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.small_business_portfolio(loans(spark, base_dir))
+
+
+def issue_vintage_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.issue_vintage_performance(loans(spark, base_dir), calendar.dim_date(spark))
+
+
+def portfolio_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.portfolio_rollup(loans(spark, base_dir))
+
+
+def top_states_by_funded(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.top_states_by_funded(loans(spark, base_dir))
+
+
+def installment_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.installment_consistency(loans(spark, base_dir))
+
+
+def amortization_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return marts.amortization_schedule(loans(spark, base_dir))
+
+
+# --- servicing ---------------------------------------------------------------------------------------
+
+def _snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "loan_snapshots")
+
+
+def merge_loan_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write a new version of the loan table with the latest servicing fields; return the merged columns.
+
+    The stored version keeps every loan column and recomputes ``status_key`` from the new status.
+    """
+    use_utc(spark)
+    merged = servicing.merge_loan_snapshots(loans(spark, base_dir), _snapshots(spark, base_dir))
+    key, natural = marts.DIMENSIONS["dim_loan_status"]
+    table = merged.withColumn(key, marts.surrogate_key(*natural))
+    stored = publish.materialize_table(table, new_work_dir(spark, "loans_merged"))
+    return stored.select("loan_id", *servicing.SERVICED_COLUMNS, "version_at")
+
+
+def loan_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return servicing.loan_status_history(_snapshots(spark, base_dir))
+
+
+def status_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return servicing.status_roll_rates(loans(spark, base_dir), _snapshots(spark, base_dir))

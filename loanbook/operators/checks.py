@@ -100,22 +100,33 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def approx_column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and NULLs, HyperLogLog++ distinct estimate; one scan, no shuffle of values."""
+    """Per column: exact rows and NULLs, HyperLogLog++ distinct estimate.
+
+    The table is unpivoted to (column, value) and aggregated per column, so each task keeps one sketch
+    per column and ships only those sketches to the merge; no values are shuffled. A single wide
+    aggregate with one sketch per column would instead carry every sketch in one buffer row.
+    """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"))
-    one = df.agg(*aggs)
-    stacked = ", ".join(f"'{c}', {i}, n{i}, d{i}" for i, c in enumerate(columns))
-    return one.selectExpr(
-        "__rows AS row_count", f"stack({len(columns)}, {stacked}) AS (column_name, pos, null_count, approx_distinct)"
-    ).select(
-        "column_name",
-        "row_count",
-        "null_count",
-        F.when(F.col("row_count") == 0, F.lit(0.0)).otherwise(F.col("null_count") / F.col("row_count")).alias("null_rate"),
-        F.col("approx_distinct").cast("double").alias("approx_distinct"),
+    per_column = _unpivot_as_text(df, columns).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+    )
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, pos int")
+    rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
+    nulls = F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint")
+    return (
+        names.join(per_column, "column_name", "left")
+        .select(
+            "column_name",
+            rows.alias("row_count"),
+            nulls.alias("null_count"),
+            F.when(rows == 0, F.lit(0.0)).otherwise(nulls / rows).alias("null_rate"),
+            F.coalesce("approx_distinct", F.lit(0)).cast("double").alias("approx_distinct"),
+            "pos",
+        )
+        .orderBy("pos")
+        .drop("pos")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import checks, publish
 from loanbook.plans import calendar, marts, payments, quality, servicing, staging
 from loanbook.schemas import RAW_LOAN_COLUMNS, STG_LOAN_NAMES
+from loanbook.sources import ledger
 from loanbook.session import new_work_dir, read_table, use_utc
 
 
@@ -331,3 +332,25 @@ def loan_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def status_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return servicing.status_roll_rates(loans(spark, base_dir), _snapshots(spark, base_dir))
+
+
+# --- landing area and load ledger --------------------------------------------------------------------
+
+def stage_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.stage_list(read_table(spark, base_dir, "stage_files"))
+
+
+def latest_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.latest_loads(read_table(spark, base_dir, "copy_history"))
+
+
+def load_history_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads into the raw loan table in the 24 hours up to its latest load."""
+    return ledger.load_history(read_table(spark, base_dir, "copy_history"), "accepted_loans", hours=24)
+
+
+def create_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(Re)create the empty all-text ``accepted_loans_raw`` table with the loan file's layout."""
+    columns = ledger.raw_layout(_raw(spark, base_dir))
+    location = new_work_dir(spark, "accepted_loans_raw")
+    return ledger.create_raw_table(spark, "accepted_loans_raw", columns, location)

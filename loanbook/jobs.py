@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import checks, publish
-from loanbook.plans import calendar, marts, payments, quality, servicing, staging
+from loanbook.plans import calendar, marts, payments, quality, risk, servicing, staging
 from loanbook.schemas import RAW_LOAN_COLUMNS, STG_LOAN_NAMES
 from loanbook.sources import ledger
 from loanbook.session import new_work_dir, read_table, use_utc
@@ -354,3 +354,12 @@ def create_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     columns = ledger.raw_layout(_raw(spark, base_dir))
     location = new_work_dir(spark, "accepted_loans_raw")
     return ledger.create_raw_table(spark, "accepted_loans_raw", columns, location)
+
+
+# --- default risk ------------------------------------------------------------------------------------
+
+def default_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on closed, non-holdout loans and score every loan; the scores are written once and returned."""
+    use_utc(spark)
+    scores = risk.default_risk_scores(loans(spark, base_dir))
+    return publish.materialize_table(scores, new_work_dir(spark, "default_risk_scores"))

@@ -67,7 +67,11 @@ def latest_loans(raw: DataFrame) -> DataFrame:
     Implemented as a ``max_by`` aggregate rather than a window, so repeated deliveries of one loan are
     combined map-side before the shuffle on loan_id.
     """
-    staged = stg_loans(raw, keep_source=True)
+    return latest_staged(stg_loans(raw, keep_source=True))
+
+
+def latest_staged(staged: DataFrame) -> DataFrame:
+    """One row per loan_id from staged rows that carry their provenance (see :func:`latest_loans`)."""
     winner = F.max_by(
         F.struct(*[F.col(c) for c in STG_LOAN_NAMES[1:]], F.col(SOURCE_FILE)),
         F.struct(F.col(SOURCE_FILE), F.col(SOURCE_LINE)),

@@ -42,7 +42,10 @@ def incremental_append(spark: SparkSession, source: DataFrame, target_path: str,
         prepare(source).write.mode("overwrite").parquet(target_path)
         return spark.read.parquet(target_path)
     start: Column = lookback(F.lit(high))
-    fresh = prepare(source.where(F.col(ts) >= start)).join(target.select(key), key, "left_anti")
+    window = prepare(source.where(F.col(ts) >= start))
+    known = target.select(F.col(key).alias("_known_key"))
+    # Null-safe: a row with a NULL key is appended once, not again on every run.
+    fresh = window.join(known, window[key].eqNullSafe(known["_known_key"]), "left_anti")
     fresh.select(*target.columns).write.mode("append").parquet(target_path)
     return spark.read.parquet(target_path)
 

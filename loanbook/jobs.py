@@ -177,6 +177,11 @@ def build_fct_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.materialize_table(fct, new_work_dir(spark, "fct_payments"))
 
 
+def late_payment_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payments.late_payment_quarantine(_payments(spark, base_dir))
+
+
 def payment_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return payments.payment_channel_mix(_payments(spark, base_dir))

@@ -300,6 +300,21 @@ def payment_channel_mix(payments: DataFrame) -> DataFrame:
     )
 
 
+def late_payment_quarantine(payments: DataFrame, grace_days: int = 3) -> DataFrame:
+    """First arrivals received after their month closed (first day of the next month plus the grace).
+
+    These are the payments a month-closing monitor leaves out of its counts; listing them with the
+    loan-month they belong to lets a reviewer see which closed months they would have changed.
+    """
+    closed_at = F.timestamp_add("DAY", F.lit(grace_days), F.add_months(F.col("payment_month"), 1).cast("timestamp"))
+    return (
+        loan_payments(payments)
+        .withColumn("closed_at", closed_at)
+        .where(F.col("received_at") >= F.col("closed_at"))
+        .select("payment_id", "loan_id", "payment_month", "paid_at", "received_at", "amount", "closed_at")
+    )
+
+
 def payment_arrival_lag(payments: DataFrame) -> DataFrame:
     """Per month paid: payments, late and very late first arrivals, the worst lag and redeliveries."""
     per_payment = payments.groupBy("payment_id").agg(
@@ -571,3 +586,10 @@ APPROX_MONTHLY_PAYING_LOANS_SQL = (
     "SELECT payment_month, count(*) AS payments, CAST(count(DISTINCT loan_id) AS DOUBLE) AS paying_loans "
     f"FROM ({UNIQUE_PAYMENTS_SQL}) WHERE loan_id IS NOT NULL GROUP BY 1"
 )
+
+LATE_PAYMENT_QUARANTINE_SQL = (
+    "SELECT payment_id, loan_id, payment_month, paid_at, received_at, amount, "
+    "CAST(payment_month + INTERVAL 1 MONTH + INTERVAL 3 DAY AS TIMESTAMP) AS closed_at "
+    f"FROM ({UNIQUE_PAYMENTS_SQL}) WHERE loan_id IS NOT NULL "
+    "AND timezone('UTC', received_at) >= CAST(payment_month + INTERVAL 1 MONTH + INTERVAL 3 DAY AS TIMESTAMP)"
+)

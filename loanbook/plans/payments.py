@@ -44,7 +44,9 @@ def with_month(df: DataFrame) -> DataFrame:
 
 def loan_payments(payments: DataFrame) -> DataFrame:
     """Unique payments that name a loan, with their month."""
-    return with_month(unique_payments(payments).where(F.col("loan_id").isNotNull()))
+    # No consumer of loan-level payments reads the channel, so it is not carried (nor scanned).
+    kept = ("payment_id", "loan_id", "paid_at", "received_at", "amount")
+    return with_month(unique_payments(payments, kept).where(F.col("loan_id").isNotNull()))
 
 
 def loan_month_totals(payments: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ REPORT_SCHEMA = "model string, tests_failed bigint, published boolean, row_count
 
 def raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw loan table; rows loaded from files carry no line number, which ranks them lowest."""
-    raw = spark.read.parquet(raw_path).drop(landing.LOAD_ID)
+    raw = landing.raw_rows(spark, raw_path).drop(landing.LOAD_ID)
     if SOURCE_LINE not in raw.columns:
         raw = raw.withColumn(SOURCE_LINE, F.lit(None).cast("bigint"))
     return raw

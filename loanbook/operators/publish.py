@@ -25,8 +25,12 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Rebuild a model in full as a Parquet table at ``path`` and return the stored table."""
-    writer = df.write.mode("overwrite")
+    """Write a model in full as a new Parquet table at ``path`` and return the stored table.
+
+    ``path`` must not exist yet: a rebuild goes to a new folder, so files a reader may still be scanning
+    are never replaced underneath it.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

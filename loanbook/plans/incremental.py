@@ -2,9 +2,11 @@
 
 * :func:`incremental_append` adds rows whose key the target lacks, reading only the source rows at or
   after the target's high-water mark minus a lookback (late rows inside the lookback are caught);
-  existing target rows never change. An empty target or ``full_refresh`` rebuilds it from everything.
-* :func:`insert_overwrite` replaces exactly the partitions present in its input (dynamic partition
-  overwrite), so untouched partitions keep their files.
+  existing target rows never change. An empty target or ``full_refresh`` rebuilds it from everything
+  as a new generation of the target.
+* :func:`insert_overwrite` replaces exactly the partitions present in its input by writing them anew
+  beside the old ones; :func:`read_overwritten` reads each partition at its newest write, so untouched
+  partitions keep their files and nothing is deleted.
 * :func:`touched_month_totals` recomputes loan-month payment totals only for months that new arrivals
   touched; together with :func:`insert_overwrite` the table stays equal to a full recomputation.
 """
@@ -26,6 +28,25 @@ def _read_target(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+GENERATION = "generation"
+
+
+def current_generation(spark: SparkSession, target_path: str) -> tuple[DataFrame | None, int | None]:
+    """The target's rows of its newest generation, and that generation (None, None when empty)."""
+    target = _read_target(spark, target_path)
+    if target is None:
+        return None, None
+    newest = target.agg(F.max(GENERATION)).first()[0]
+    if newest is None:
+        return None, None
+    return target.where(F.col(GENERATION) == newest).drop(GENERATION), newest
+
+
+def _write_generation(df: DataFrame, target_path: str, generation: int) -> None:
+    (df.withColumn(GENERATION, F.lit(generation).cast("bigint"))
+       .write.mode("append").partitionBy(GENERATION).parquet(target_path))
+
+
 def incremental_append(spark: SparkSession, source: DataFrame, target_path: str, key: str, ts: str,
                        lookback, full_refresh: bool = False, prepare=None) -> DataFrame:
     """Append source rows that are new by ``key``; return the target after the run.
@@ -33,32 +54,59 @@ def incremental_append(spark: SparkSession, source: DataFrame, target_path: str,
     ``lookback`` maps the target's high-water mark (max ``ts``, one value to the driver) to the start of
     the source window, e.g. ``lambda hw: F.add_months(hw, -3)``. ``prepare`` (optional) turns the
     windowed source into target rows, so the window is cut before any expensive step such as a
-    deduplication. The anti join is on the key only, so a rerun appends nothing.
+    deduplication. The anti join is on the key only (NULL-safe), so a rerun appends nothing.
+
+    The target is stored as ``generation=<n>`` partitions and read at its newest generation: a first
+    run or a full refresh writes a new generation from everything, so a rebuild never deletes the files
+    readers may still be using, and an increment appends to the current generation.
     """
     prepare = prepare or (lambda df: df)
-    target = _read_target(spark, target_path)
+    target, generation = current_generation(spark, target_path)
     high = None if target is None else target.agg(F.max(ts)).first()[0]
     if full_refresh or high is None:
-        prepare(source).write.mode("overwrite").parquet(target_path)
-        return spark.read.parquet(target_path)
+        fresh_generation = 0 if generation is None else generation + 1
+        _write_generation(prepare(source), target_path, fresh_generation)
+        return current_generation(spark, target_path)[0]
     start: Column = lookback(F.lit(high))
     window = prepare(source.where(F.col(ts) >= start))
     known = target.select(F.col(key).alias("_known_key"))
     # Null-safe: a row with a NULL key is appended once, not again on every run.
     fresh = window.join(known, window[key].eqNullSafe(known["_known_key"]), "left_anti")
-    fresh.select(*target.columns).write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path)
+    _write_generation(fresh.select(*target.columns), target_path, generation)
+    return current_generation(spark, target_path)[0]
+
+
+WRITE = "write"
 
 
 def insert_overwrite(df: DataFrame, target_path: str, partition: str) -> None:
-    """Replace the partitions present in ``df`` and leave every other partition's files alone."""
-    (df.repartition(partition)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition)
+    """Replace the partitions present in ``df``; every other partition keeps its rows and files.
+
+    Each call appends its rows as a new ``write=<n>`` sub-partition of the partitions it touches, and
+    :func:`read_overwritten` shows each partition at its newest write. Replaced rows are superseded, not
+    deleted, so a reader scanning the table while it is written never loses files.
+    """
+    existing = _read_target(df.sparkSession, target_path)
+    newest = None if existing is None else existing.agg(F.max(WRITE)).first()[0]
+    write = 0 if newest is None else newest + 1
+    (df.withColumn(WRITE, F.lit(write).cast("bigint"))
+       .repartition(partition)
+       .write.mode("append")
+       .partitionBy(partition, WRITE)
        .parquet(target_path))
 
 
+def read_overwritten(spark: SparkSession, target_path: str, partition: str) -> DataFrame:
+    """The rows of a table written by :func:`insert_overwrite`: each partition at its newest write.
+
+    The newest write per partition is computed from partition values alone (one row per partition), so
+    the semi join that applies it is small and prunes superseded sub-partitions.
+    """
+    table = spark.read.parquet(target_path)
+    newest = table.groupBy(partition).agg(F.max(WRITE).alias(WRITE))
+    return table.join(newest, [partition, WRITE], "left_semi").drop(WRITE)
+
+
 def touched_month_totals(payments: DataFrame, arrived_since) -> DataFrame:
     """Loan-month totals, in full, for the months of payments received at or after ``arrived_since``.
 

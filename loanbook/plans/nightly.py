@@ -15,6 +15,8 @@ A rerun finds no new files, builds the same candidates and reports the same.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def nightly_build(spark: SparkSession, landing_root: str, listing: DataFrame, le
     star_ready = tested["stg_loans"][1] and tested["dim_date"][1]
     basis = None
     if star_ready:
-        basis = publish.materialize_table(staging.latest_staged(stg), f"{publish_root}/_loan_basis")
+        basis = publish.materialize_table(staging.latest_staged(stg), f"{publish_root}/_loan_basis/{uuid.uuid4().hex}")
         for model in STAR_MODELS:
             df = marts.fct_loans(basis) if model == "fct_loans" else marts.dimension(basis, model)
             path, stored = publish.write_candidate(df, publish_root, model)

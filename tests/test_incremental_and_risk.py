@@ -23,8 +23,9 @@ def _dir(spark, name):
 def test_append_with_lookback_and_rerun(spark):
     # made-up loans: L3 is new and inside the lookback; L0 is new but issued before it, so it is missed
     target = _dir(spark, "loans")
-    spark.createDataFrame([("L1", dt.date(2018, 9, 1)), ("L2", dt.date(2018, 6, 1))],
-                          "loan_id string, issued_at date").write.parquet(target)
+    built = spark.createDataFrame([("L1", dt.date(2018, 9, 1)), ("L2", dt.date(2018, 6, 1))],
+                                  "loan_id string, issued_at date")
+    incremental.incremental_append(spark, built, target, "loan_id", "issued_at", lambda hw: hw)
     source = spark.createDataFrame(
         [("L1", dt.date(2018, 9, 1)), ("L2", dt.date(2018, 6, 1)), ("L3", dt.date(2018, 7, 1)),
          ("L0", dt.date(2018, 5, 31)), (None, dt.date(2018, 8, 1))],
@@ -39,6 +40,8 @@ def test_append_with_lookback_and_rerun(spark):
     assert again.count() == 4
     full = incremental.incremental_append(spark, source, target, "loan_id", "issued_at", lookback, full_refresh=True)
     assert full.count() == 5
+    # the rebuild is a new generation; the earlier one's files are still there
+    assert sorted(n for n in os.listdir(target) if n.startswith("generation=")) == ["generation=0", "generation=1"]
 
 
 def test_insert_overwrite_keeps_untouched_partitions(spark):
@@ -53,11 +56,16 @@ def test_insert_overwrite_keeps_untouched_partitions(spark):
     )
     cut = T(2019, 1, 1)
     incremental.insert_overwrite(payments.loan_month_totals(pays.where(F.col("received_at") < cut)), target, "payment_month")
-    nov = [f for f in os.listdir(os.path.join(target, "payment_month=2018-11-01")) if f.endswith(".parquet")]
+    nov = os.listdir(os.path.join(target, "payment_month=2018-11-01"))
+    first = spark.read.parquet(target).select("loan_id", "payment_month", "payments", "total_paid").collect()
     incremental.insert_overwrite(incremental.touched_month_totals(pays, cut), target, "payment_month")
-    assert [f for f in os.listdir(os.path.join(target, "payment_month=2018-11-01")) if f.endswith(".parquet")] == nov
-    got = sorted((str(r["payment_month"]), r["payments"], r["total_paid"]) for r in spark.read.parquet(target).collect())
+    assert os.listdir(os.path.join(target, "payment_month=2018-11-01")) == nov
+    got = sorted((str(r["payment_month"]), r["payments"], r["total_paid"])
+                 for r in incremental.read_overwritten(spark, target, "payment_month").collect())
     assert got == [("2018-11-01", 1, Decimal("10.00")), ("2018-12-01", 2, Decimal("25.00"))]
+    # December's earlier totals are superseded, not deleted
+    assert sorted(os.listdir(os.path.join(target, "payment_month=2018-12-01"))) == ["write=0", "write=1"]
+    assert len(first) == 2
 
 
 def test_default_risk_holdout_auc(spark):

@@ -35,7 +35,7 @@ SHINGLE_WORDS = 3
 #: Two texts link when 100 * shared shingles >= PERCENT * all their shingles.
 PERCENT = 90
 #: Most sets in one slice of a cell.
-SLICE_SETS = 2000
+SLICE_SETS = 500
 #: Empty hash stretches that a set may have before they count as agreement.
 SPARE = 3
 

@@ -174,7 +174,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, with_payload
 
         return one
 
-    return map_texts(ranges.repartition("path", "start"), make, _RECORDS)
+    # A range is a tiny row but much work, so every range gets a task of its own.
+    return map_texts(ranges.repartition(max(1, ranges.count())), make, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from loanbook.session import new_work_dir, read_table
 WINDOW_WORDS = 10
 #: A window's words are near each other when all stand within this many words of its rarest one.
 NEAR_WORDS = 20
-SHARD_CHARS = 4_000_000
+SHARD_CHARS = 2_000_000
 #: Benchmark items are searched in blocks of about this many characters, so a block's broadcast is bounded.
 BLOCK_CHARS = 8_000_000
 

@@ -1,21 +1,14 @@
-"""Shared fixtures: a local Spark session, the test-data folders and a DuckDB view of the same tables."""
+"""Shared fixtures: a local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import glob
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from table_compare import data_root
 
 
 @pytest.fixture(scope="session")
@@ -46,48 +39,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(sf_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for p in sorted(glob.glob(os.path.join(sf_dir, "*.parquet"))):
-        name = os.path.basename(p)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, (decimal.Decimal, float, int)):
-        return ("n", float(v))
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("t", v)
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    return ("o", v)
-
-
-def _sort_key(row):
-    return tuple((t, (0, "") if x is None else (1, str(x))) for t, x in row)
-
-
-def _close(a, b, rel):
-    if a[0] == "n" and b[0] == "n":
-        x, y = a[1], b[1]
-        if math.isnan(x) and math.isnan(y):
-            return True
-        return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
-    return a == b
-
-
-def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-6):
-    """Equal as multisets; numbers compare within ``rel``."""
-    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
-    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_sort_key)
-    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    for x, y in zip(a, b):
-        assert len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y)), f"{x} != {y}"

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_compare import data_root
 from loanbook import jobs
 from loanbook.plans import incremental, payments, risk
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import checks, publish
-from loanbook.plans import calendar, marts, payments, quality, risk, servicing, staging
+from loanbook.plans import arrears, calendar, marts, outcomes, payments, quality, risk, servicing, staging
 from loanbook.schemas import RAW_LOAN_COLUMNS, STG_LOAN_NAMES
 from loanbook.sources import ledger
 from loanbook.session import new_work_dir, read_table, use_utc
@@ -22,9 +22,19 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "accepted_loans")
 
 
-def loans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The loan basis: one staged row per loan_id, latest delivered copy wins."""
-    return staging.latest_loans(_raw(spark, base_dir))
+def loans(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The loan basis: one staged row per loan_id, latest delivered copy wins; only ``columns`` when given."""
+    return staging.latest_loans(_raw(spark, base_dir), columns or None)
+
+
+def stored_loans(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The loan basis written once and read back.
+
+    Jobs join single payments to it: adaptive execution splits the partition of a loan with very many
+    payments only when the loan side comes straight from a scan, not from an aggregate. Jobs that read
+    the basis several times save staging it again.
+    """
+    return publish.materialize_table(loans(spark, base_dir, *columns), new_work_dir(spark, "loan_basis"))
 
 
 # --- staging -----------------------------------------------------------------------------------------
@@ -117,6 +127,10 @@ def check_funded_not_above_requested(spark: SparkSession, base_dir: str) -> Data
     )
 
 
+def raw_column_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.raw_column_fill(_raw(spark, base_dir))
+
+
 # --- payments ----------------------------------------------------------------------------------------
 
 def _payments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,50 +144,57 @@ def multi_payment_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return payments.payment_shortfall(_payments(spark, base_dir), loans(spark, base_dir))
+    return payments.payment_shortfall(_payments(spark, base_dir), loans(spark, base_dir, "installment_amount"))
 
 
 def payment_anomaly_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the review queue and publish it as the ``payment_anomaly_review`` view."""
     use_utc(spark)
-    queue = payments.payment_anomaly_review(_payments(spark, base_dir), loans(spark, base_dir))
+    basis = loans(spark, base_dir, "installment_amount", "grade", "loan_status")
+    queue = payments.payment_anomaly_review(_payments(spark, base_dir), basis)
     return publish.materialize_view(queue, "payment_anomaly_review")
 
 
 def missed_payment_months(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return payments.missed_payment_months(_payments(spark, base_dir), loans(spark, base_dir))
+    basis = loans(spark, base_dir, "installment_amount", "issued_at", "term_months", "last_payment_at", "loan_status")
+    return payments.missed_payment_months(_payments(spark, base_dir), basis)
 
 
 def monthly_collections(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return payments.monthly_collections(_payments(spark, base_dir), loans(spark, base_dir))
+    basis = loans(spark, base_dir, "installment_amount", "issued_at", "term_months", "last_payment_at", "loan_status")
+    return payments.monthly_collections(_payments(spark, base_dir), basis)
 
 
 def paid_to_date_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return payments.paid_to_date_reconciliation(_payments(spark, base_dir), loans(spark, base_dir))
+    basis = loans(spark, base_dir, "total_paid_to_date")
+    return payments.paid_to_date_reconciliation(_payments(spark, base_dir), basis)
 
 
 def payment_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return payments.payment_running_totals(_payments(spark, base_dir), loans(spark, base_dir))
+    return payments.payment_running_totals(_payments(spark, base_dir), loans(spark, base_dir, "funded_amount"))
 
 
 def vintage_collection_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return payments.vintage_collection_curves(_payments(spark, base_dir), loans(spark, base_dir))
+    basis = loans(spark, base_dir, "funded_amount", "issued_at")
+    return payments.vintage_collection_curves(_payments(spark, base_dir), basis)
 
 
 def delinquency_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return payments.delinquency_aging(_payments(spark, base_dir), loans(spark, base_dir))
+    basis = loans(spark, base_dir, "grade", "loan_status", "issued_at")
+    return payments.delinquency_aging(_payments(spark, base_dir), basis)
 
 
 def build_fct_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the payment fact table and return the stored rows."""
     use_utc(spark)
-    fct = payments.fct_payments(_payments(spark, base_dir), loans(spark, base_dir), calendar.dim_date(spark))
+    known = stored_loans(spark, base_dir, "loan_id")
+    fct = payments.fct_payments(_payments(spark, base_dir), known, calendar.dim_date(spark))
     return publish.materialize_table(fct, new_work_dir(spark, "fct_payments"))
 
 
@@ -199,7 +220,7 @@ def payments_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_payment_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return payments.approx_payment_quantiles(_payments(spark, base_dir), loans(spark, base_dir))
+    return payments.approx_payment_quantiles(_payments(spark, base_dir), stored_loans(spark, base_dir, "grade"))
 
 
 def approx_monthly_paying_loans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,12 +233,23 @@ def autopay_loop_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return payments.autopay_loop_bursts(_payments(spark, base_dir))
 
 
+def loan_level_collections_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    columns = ("installment_amount", "issued_at", "term_months", "last_payment_at", "loan_status")
+    return arrears.collections_gap(_payments(spark, base_dir), stored_loans(spark, base_dir, *columns))
+
+
+def payment_channel_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return arrears.payment_channel_shift(_payments(spark, base_dir))
+
+
 # --- marts -------------------------------------------------------------------------------------------
 
 def _dimension_job(name: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
         use_utc(spark)
-        dim = marts.dimension(loans(spark, base_dir), name)
+        dim = marts.dimension(loans(spark, base_dir, *marts.DIMENSIONS[name][1]), name)
         return publish.materialize_table(dim, new_work_dir(spark, name))
 
     job.__name__ = name
@@ -265,39 +297,54 @@ def star_schema(spark: SparkSession, basis: DataFrame, root: str) -> DataFrame:
     return out
 
 
+def check_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the star schema, read its tables back and check their keys, row count and totals."""
+    use_utc(spark)
+    root = new_work_dir(spark, "star")
+    basis = stored_loans(spark, base_dir)
+    star_schema(spark, basis, root)
+    tables = {name: spark.read.parquet(f"{root}/{name}") for name in (*marts.DIMENSIONS, "fct_loans", "dim_date")}
+    return quality.check_star_schema(basis, tables)
+
+
 def portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return marts.portfolio_summary(loans(spark, base_dir))
+    basis = loans(spark, base_dir, "issued_at", "grade", "funded_amount", "total_paid_to_date", "outstanding_principal")
+    return marts.portfolio_summary(basis)
 
 
 def fico_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return marts.fico_migration(loans(spark, base_dir))
+    return marts.fico_migration(loans(spark, base_dir, "fico_at_origination", "fico_at_last_pull"))
 
 
 def small_business_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return marts.small_business_slice(loans(spark, base_dir))
+    basis = loans(spark, base_dir, "purpose", "grade", "sub_grade", "loan_amount", "funded_amount", "interest_rate_pct", "issued_at", "loan_status")
+    return marts.small_business_slice(basis)
 
 
 def small_business_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return marts.small_business_portfolio(loans(spark, base_dir))
+    basis = loans(spark, base_dir, "purpose", "issued_at", "funded_amount", "loan_status")
+    return marts.small_business_portfolio(basis)
 
 
 def issue_vintage_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return marts.issue_vintage_performance(loans(spark, base_dir), calendar.dim_date(spark))
+    basis = loans(spark, base_dir, "issued_at", "loan_status", "funded_amount")
+    return marts.issue_vintage_performance(basis, calendar.dim_date(spark))
 
 
 def portfolio_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return marts.portfolio_rollup(loans(spark, base_dir))
+    basis = loans(spark, base_dir, "grade", "sub_grade", "funded_amount", "outstanding_principal", "interest_rate_pct")
+    return marts.portfolio_rollup(basis)
 
 
 def top_states_by_funded(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return marts.top_states_by_funded(loans(spark, base_dir))
+    return marts.top_states_by_funded(loans(spark, base_dir, "issued_at", "state_code", "funded_amount"))
 
 
 def installment_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,6 +357,16 @@ def amortization_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.amortization_schedule(loans(spark, base_dir))
 
 
+def net_charge_off_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return outcomes.net_charge_off_losses(_raw(spark, base_dir))
+
+
+def loan_exit_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return outcomes.loan_exit_curves(loans(spark, base_dir, "grade", "loan_status", "issued_at", "last_payment_at"))
+
+
 # --- servicing ---------------------------------------------------------------------------------------
 
 def _snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,7 +393,7 @@ def loan_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def status_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return servicing.status_roll_rates(loans(spark, base_dir), _snapshots(spark, base_dir))
+    return servicing.status_roll_rates(loans(spark, base_dir, "loan_status"), _snapshots(spark, base_dir))
 
 
 # --- landing area and load ledger --------------------------------------------------------------------
@@ -366,5 +423,5 @@ def create_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def default_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on closed, non-holdout loans and score every loan; the scores are written once and returned."""
     use_utc(spark)
-    scores = risk.default_risk_scores(loans(spark, base_dir))
+    scores = risk.default_risk_scores(stored_loans(spark, base_dir))
     return publish.materialize_table(scores, new_work_dir(spark, "default_risk_scores"))

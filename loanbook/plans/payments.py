@@ -268,7 +268,8 @@ def fct_payments(payments: DataFrame, loans: DataFrame, calendar: DataFrame) ->
     """One row per payment_id (earliest arrival), with its calendar key and whether its loan is known.
 
     The calendar is broadcast (fixed size). The known-loan flag is a left join on loan_id against the
-    distinct loan keys; adaptive execution splits the hot loan's partition if it is skewed.
+    distinct loan keys. Pass ``loans`` as a stored table: adaptive execution then splits the partition of
+    a loan with very many payments, which it cannot do when the loan side is an aggregate.
     """
     unique = unique_payments(payments)
     cal = F.broadcast(calendar.select(F.col("calendar_date").alias("_d"), F.col("date_key").alias("paid_date_key")))
@@ -460,7 +461,7 @@ PAYMENT_ANOMALY_REVIEW_SQL = (
     "WHERE is_multi_payment OR is_shortfall"
 )
 
-_DUE_MONTHS_SQL = (
+DUE_MONTHS_SQL = (
     "SELECT loan_id, installment_amount, CAST(m AS DATE) AS due_month FROM (SELECT loan_id, installment_amount, "
     "CAST(date_trunc('month', issued_at) + INTERVAL 1 MONTH AS DATE) AS s, "
     "least(CAST(issued_at + to_months(term_months) AS DATE), DATE '2019-03-01', "
@@ -471,14 +472,14 @@ _DUE_MONTHS_SQL = (
 
 MISSED_PAYMENT_MONTHS_SQL = (
     "WITH loans AS (" + LOANS_SQL + "), due AS ("
-    + _DUE_MONTHS_SQL.format(closed="coalesce(ends_with(loan_status, 'Fully Paid'), false)")
+    + DUE_MONTHS_SQL.format(closed="coalesce(ends_with(loan_status, 'Fully Paid'), false)")
     + ") SELECT d.loan_id, d.due_month FROM due d WHERE NOT EXISTS (SELECT 1 FROM ("
     + UNIQUE_PAYMENTS_SQL + ") p WHERE p.loan_id = d.loan_id AND p.payment_month = d.due_month)"
 )
 
 MONTHLY_COLLECTIONS_SQL = (
     "WITH loans AS (" + LOANS_SQL + "), due AS ("
-    + _DUE_MONTHS_SQL.format(
+    + DUE_MONTHS_SQL.format(
         closed="coalesce(ends_with(loan_status, 'Fully Paid') OR ends_with(loan_status, 'Charged Off'), false)")
     + "), d AS (SELECT due_month AS month, count(*) AS loans_due, sum(installment_amount) AS installments_due "
     "FROM due GROUP BY 1), p AS (SELECT payment_month AS month, count(DISTINCT t.loan_id) AS loans_paying, "
@@ -531,10 +532,13 @@ FCT_PAYMENTS_SQL = (
     f"FROM ({UNIQUE_PAYMENTS_SQL}) p"
 )
 
+CHANNEL_SQL = (
+    "CASE WHEN channel IS NULL OR regexp_replace(channel, '^\\s+|\\s+$', '', 'g') = '' THEN 'UNKNOWN' ELSE "
+    "regexp_replace(upper(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')), '[ \\-]+', '_', 'g') END"
+)
+
 PAYMENT_CHANNEL_MIX_SQL = (
-    "WITH p AS (SELECT payment_month, CASE WHEN channel IS NULL OR "
-    "regexp_replace(channel, '^\\s+|\\s+$', '', 'g') = '' THEN 'UNKNOWN' ELSE "
-    "regexp_replace(upper(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')), '[ \\-]+', '_', 'g') END AS channel, amount "
+    f"WITH p AS (SELECT payment_month, {CHANNEL_SQL} AS channel, amount "
     f"FROM ({UNIQUE_PAYMENTS_SQL})) SELECT payment_month, channel, count(*) AS payments, "
     "CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS amount_total, "
     "count(*) / sum(count(*)) OVER (PARTITION BY payment_month) AS share FROM p GROUP BY 1, 2"

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import checks, publish
-from loanbook.schemas import DECLARED_TESTS
+from loanbook.functions import cleaning as C
+from loanbook.plans.marts import DIMENSIONS
+from loanbook.plans.staging import STG_LOANS_SQL, raw_id
+from loanbook.plans.calendar import DIM_DATE_SQL
+from loanbook.schemas import DECLARED_TESTS, RAW_LOAN_COLUMNS, SOURCE_FILE
 
 
 def run_data_tests(models: dict[str, DataFrame]) -> DataFrame:
@@ -31,9 +35,63 @@ def publish_if_valid(spark: SparkSession, candidates: dict[str, DataFrame], root
     return spark.createDataFrame(results, "model string, failed_checks int, published boolean")
 
 
-RUN_DATA_TESTS_SQL_TEMPLATE = """
-WITH stg AS ({stg}), dd AS ({dd})
-SELECT * FROM (VALUES
+DATE_KEYS = ("issued_date_key", "last_payment_date_key", "last_credit_pull_date_key")
+FACT_TOTALS = ("loan_amount", "funded_amount", "total_paid_to_date", "outstanding_principal")
+
+
+def check_star_schema(loans: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Check the stored star schema against the loans it was built from: keys, row count and totals.
+
+    A key passes when it names exactly one row of its dimension. Fact rows are counted per key before the
+    join, so a status that most loans share moves as one row.
+    """
+    fact = tables["fct_loans"]
+    references = [(key, tables[name], key) for name, (key, _) in DIMENSIONS.items()]
+    references += [(key, tables["dim_date"], "date_key") for key in DATE_KEYS]
+    parts = []
+    for column, dimension, key in references:
+        used = fact.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        once = dimension.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("copies")).where("copies = 1")
+        parts.append(used.join(once, "k", "left").agg(
+            F.sum("n").alias("expected"), F.sum(F.when(F.col("copies") == 1, F.col("n"))).alias("found")
+        ).select(F.lit(column).alias("check_name"), "expected", "found"))
+    measures = [F.count(F.lit(1)).alias("row_count"), *[F.sum(c).alias(c) for c in FACT_TOTALS]]
+    stacked = ", ".join(f"'{c}', CAST({c} AS DECIMAL(26,2))" for c in ("row_count", *FACT_TOTALS))
+    expected, found = (
+        df.agg(*measures).selectExpr(f"stack({1 + len(FACT_TOTALS)}, {stacked}) AS (check_name, {name})")
+        for df, name in ((loans, "expected"), (fact, "found"))
+    )
+    parts.append(expected.join(found, "check_name"))
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    value = {c: F.coalesce(c, F.lit(0)).cast("decimal(26,2)") for c in ("expected", "found")}
+    return report.select(
+        "check_name", *[v.alias(c) for c, v in value.items()], (value["expected"] == value["found"]).alias("passed")
+    )
+
+
+def raw_column_fill(raw: DataFrame) -> DataFrame:
+    """How full each raw loan column is in every delivered file; missing-value tokens count as missing.
+
+    One aggregate holds a counter per column and file, so a task ships one row per file it has seen.
+    """
+    missing = [F.count_if(C.null_tokens(F.col(c)).isNull()).alias(c) for c in RAW_LOAN_COLUMNS]
+    per_file = raw.where(C.is_numeric(raw_id())).groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("_records"), *missing)
+    stacked = ", ".join(f"'{c}', `{c}`" for c in RAW_LOAN_COLUMNS)
+    return per_file.selectExpr(
+        SOURCE_FILE, "_records AS records", f"stack({len(RAW_LOAN_COLUMNS)}, {stacked}) AS (column_name, missing)"
+    ).select(
+        SOURCE_FILE, "column_name", "records", "missing",
+        ((F.col("records") - F.col("missing")) / F.col("records")).alias("fill_rate"),
+    )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+
+RUN_DATA_TESTS_SQL = f"""
+WITH stg AS ({STG_LOANS_SQL}), dd AS ({DIM_DATE_SQL})
+SELECT model, column_name, check_name, failures, failures = 0 AS passed FROM (VALUES
  ('stg_loans','loan_id','unique', (SELECT count(*) FROM (SELECT loan_id FROM stg WHERE loan_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))),
  ('stg_loans','loan_id','not_null', (SELECT count(*) FROM stg WHERE loan_id IS NULL)),
  ('stg_loans','loan_amount','not_null', (SELECT count(*) FROM stg WHERE loan_amount IS NULL)),
@@ -53,8 +111,3 @@ SELECT * FROM (VALUES
  ('dim_date','month_number','accepted_values', (SELECT count(DISTINCT month_number) FROM dd WHERE month_number NOT BETWEEN 1 AND 12))
 ) t(model, column_name, check_name, failures)
 """
-
-
-def run_data_tests_sql(stg_sql: str, dim_date_sql: str) -> str:
-    body = RUN_DATA_TESTS_SQL_TEMPLATE.format(stg=stg_sql, dd=dim_date_sql)
-    return f"SELECT model, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM ({body}) r"

@@ -37,38 +37,46 @@ def parsed_servicing(snapshots: DataFrame) -> list[Column]:
     ]
 
 
+# What tells one version of a loan from another, in order of age.
+VERSION_COLUMNS = ("version_at", "snapshot_id")
+
+
 def latest_versions(snapshots: DataFrame) -> DataFrame:
-    """One row per loan: the parsed servicing fields of its last version and ``version_at``.
+    """One row per loan: the parsed servicing fields of its last version, ``version_at`` and ``snapshot_id``.
 
     The last version is the greatest (extracted_at, snapshot_id); exact repeats do not change it.
     """
-    parsed = snapshots.select("loan_id", "extracted_at", "snapshot_id", *parsed_servicing(snapshots))
-    order = F.struct("extracted_at", "snapshot_id")
-    winner = F.max_by(F.struct(*SERVICED_COLUMNS, F.col("extracted_at")), order)
-    return parsed.groupBy("loan_id").agg(winner.alias("w")).select(
-        "loan_id", *[F.col(f"w.{c}").alias(c) for c in SERVICED_COLUMNS], F.col("w.extracted_at").alias("version_at")
+    return newest_versions(snapshots.select(
+        "loan_id", *parsed_servicing(snapshots), F.col("extracted_at").alias("version_at"), "snapshot_id"
+    ))
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The greatest (version_at, snapshot_id) per loan, from versions that are parsed already."""
+    columns = (*SERVICED_COLUMNS, *VERSION_COLUMNS)
+    winner = F.max_by(F.struct(*columns), F.struct(*VERSION_COLUMNS))
+    return versions.groupBy("loan_id").agg(winner.alias("w")).select(
+        "loan_id", *[F.col(f"w.{c}").alias(c) for c in columns]
     )
 
 
 def merge_latest(loans: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace each loan's servicing fields with its latest version; loans without one keep theirs.
 
-    ``loans`` may already carry ``version_at`` (an earlier merge); a version only wins when it is at
-    least as new, so merging the same or older versions again changes nothing.
+    ``loans`` may already carry ``version_at`` and ``snapshot_id`` (an earlier merge); only a greater pair
+    wins, so merging the same or older versions again changes nothing, in whatever order they come.
     """
-    if "version_at" not in loans.columns:
-        loans = loans.withColumn("version_at", F.lit(None).cast("timestamp"))
-    other = [c for c in loans.columns if c not in SERVICED_COLUMNS and c != "version_at"]
-    s = latest.select("loan_id", *[F.col(c).alias(f"_s_{c}") for c in SERVICED_COLUMNS],
-                      F.col("version_at").alias("_s_version_at"))
-    joined = loans.join(s, "loan_id", "left")
-    take = F.col("_s_version_at").isNotNull() & (
-        F.col("version_at").isNull() | (F.col("_s_version_at") >= F.col("version_at"))
-    )
-    return joined.select(
-        *other,
-        *[F.when(take, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in SERVICED_COLUMNS],
-        F.when(take, F.col("_s_version_at")).otherwise(F.col("version_at")).alias("version_at"),
+    for name, kind in zip(VERSION_COLUMNS, ("timestamp", "bigint")):
+        if name not in loans.columns:
+            loans = loans.withColumn(name, F.lit(None).cast(kind))
+    replaced = (*SERVICED_COLUMNS, *VERSION_COLUMNS)
+    other = [c for c in loans.columns if c not in replaced]
+    s = latest.select("loan_id", *[F.col(c).alias(f"_s_{c}") for c in replaced])
+    # A struct with NULL fields sorts before every version, and so does a loan without one.
+    newer = F.struct("_s_version_at", "_s_snapshot_id") > F.struct("version_at", "snapshot_id")
+    take = F.col("_s_version_at").isNotNull() & newer
+    return loans.join(s, "loan_id", "left").select(
+        *other, *[F.when(take, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in replaced]
     )
 
 

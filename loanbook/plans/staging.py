@@ -7,6 +7,8 @@ codegen'd projection with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +44,14 @@ def raw_id() -> Column:
     return C.null_tokens(F.col("id"))
 
 
-def stg_loans(raw: DataFrame, keep_source: bool = False) -> DataFrame:
+def stg_loans(raw: DataFrame, keep_source: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
     """Clean the raw loan table into the typed staging table; one row per raw record, footers removed.
 
     Rows whose id does not parse as a number (summary footers, NULL ids) are dropped; nothing is
     deduplicated. With ``keep_source`` the provenance columns ride along for later deduplication.
+    ``extra`` adds named expressions over the raw columns.
     """
-    cols = staged_columns()
+    cols = [*staged_columns(), *extra]
     if keep_source:
         cols += [F.col(SOURCE_FILE), F.col(SOURCE_LINE)]
     return raw.where(C.is_numeric(raw_id())).select(*cols)
@@ -61,26 +64,26 @@ def footer_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_loans(raw: DataFrame) -> DataFrame:
+def latest_loans(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One staged row per loan_id: the copy whose raw row has the greatest (source_file, source_line).
 
     Implemented as a ``max_by`` aggregate rather than a window, so repeated deliveries of one loan are
-    combined map-side before the shuffle on loan_id.
+    combined map-side before the shuffle on loan_id. Only ``columns`` (all by default) are read from
+    the raw table and shuffled, since the optimizer cannot see through the packed winner.
     """
-    return latest_staged(stg_loans(raw, keep_source=True))
+    return latest_staged(stg_loans(raw, keep_source=True), columns)
 
 
-def latest_staged(staged: DataFrame) -> DataFrame:
+def latest_staged(staged: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per loan_id from staged rows that carry their provenance (see :func:`latest_loans`)."""
-    winner = F.max_by(
-        F.struct(*[F.col(c) for c in STG_LOAN_NAMES[1:]], F.col(SOURCE_FILE)),
-        F.struct(F.col(SOURCE_FILE), F.col(SOURCE_LINE)),
-    )
-    return (
-        staged.groupBy("loan_id")
-        .agg(winner.alias("w"))
-        .select("loan_id", *[F.col(f"w.{c}").alias(c) for c in STG_LOAN_NAMES[1:]],
-                F.col(f"w.{SOURCE_FILE}").alias(SOURCE_FILE))
+    if columns is None:
+        columns = (*STG_LOAN_NAMES[1:], SOURCE_FILE)
+    kept = [c for c in columns if c != "loan_id"]
+    if not kept:
+        return staged.select("loan_id").distinct()
+    winner = F.max_by(F.struct(*kept), F.struct(F.col(SOURCE_FILE), F.col(SOURCE_LINE)))
+    return staged.groupBy("loan_id").agg(winner.alias("w")).select(
+        "loan_id", *[F.col(f"w.{c}").alias(c) for c in kept]
     )
 
 

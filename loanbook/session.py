@@ -34,8 +34,3 @@ def use_utc(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame to the shared checkpoint folder, so later stages do not recompute it."""
-    return df.checkpoint(eager=True)

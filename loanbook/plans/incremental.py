@@ -48,13 +48,15 @@ def _write_generation(df: DataFrame, target_path: str, generation: int) -> None:
 
 
 def incremental_append(spark: SparkSession, source: DataFrame, target_path: str, key: str, ts: str,
-                       lookback, full_refresh: bool = False, prepare=None) -> DataFrame:
+                       lookback, full_refresh: bool = False, prepare=None, fixed_ts: bool = False) -> DataFrame:
     """Append source rows that are new by ``key``; return the target after the run.
 
     ``lookback`` maps the target's high-water mark (max ``ts``, one value to the driver) to the start of
     the source window, e.g. ``lambda hw: F.add_months(hw, -3)``. ``prepare`` (optional) turns the
     windowed source into target rows, so the window is cut before any expensive step such as a
-    deduplication. The anti join is on the key only (NULL-safe), so a rerun appends nothing.
+    deduplication. The anti join is on the key only (NULL-safe), so a rerun appends nothing. Say
+    ``fixed_ts`` when copies of a key always share ``ts``: a known row of the window then lies in the same
+    window of the target, and an increment reads only that part of it.
 
     The target is stored as ``generation=<n>`` partitions and read at its newest generation: a first
     run or a full refresh writes a new generation from everything, so a rebuild never deletes the files
@@ -69,7 +71,7 @@ def incremental_append(spark: SparkSession, source: DataFrame, target_path: str,
         return current_generation(spark, target_path)[0]
     start: Column = lookback(F.lit(high))
     window = prepare(source.where(F.col(ts) >= start))
-    known = target.select(F.col(key).alias("_known_key"))
+    known = (target.where(F.col(ts) >= start) if fixed_ts else target).select(F.col(key).alias("_known_key"))
     # Null-safe: a row with a NULL key is appended once, not again on every run.
     fresh = window.join(known, window[key].eqNullSafe(known["_known_key"]), "left_anti")
     _write_generation(fresh.select(*target.columns), target_path, generation)

@@ -7,6 +7,7 @@ import os
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_compare import data_root
@@ -20,7 +21,8 @@ def _dir(spark, name):
     return os.path.join(spark.conf.get("spark.checkpoint.dir"), f"{name}-{uuid.uuid4().hex}")
 
 
-def test_append_with_lookback_and_rerun(spark):
+@pytest.mark.parametrize("fixed_ts", [False, True])
+def test_append_with_lookback_and_rerun(spark, fixed_ts):
     # made-up loans: L3 is new and inside the lookback; L0 is new but issued before it, so it is missed
     target = _dir(spark, "loans")
     built = spark.createDataFrame([("L1", dt.date(2018, 9, 1)), ("L2", dt.date(2018, 6, 1))],
@@ -34,9 +36,9 @@ def test_append_with_lookback_and_rerun(spark):
     def lookback(hw):
         return F.add_months(hw, -3)
 
-    after = incremental.incremental_append(spark, source, target, "loan_id", "issued_at", lookback)
+    after = incremental.incremental_append(spark, source, target, "loan_id", "issued_at", lookback, fixed_ts=fixed_ts)
     assert sorted(str(r[0]) for r in after.collect()) == ["L1", "L2", "L3", "None"]
-    again = incremental.incremental_append(spark, source, target, "loan_id", "issued_at", lookback)
+    again = incremental.incremental_append(spark, source, target, "loan_id", "issued_at", lookback, fixed_ts=fixed_ts)
     assert again.count() == 4
     full = incremental.incremental_append(spark, source, target, "loan_id", "issued_at", lookback, full_refresh=True)
     assert full.count() == 5

@@ -36,7 +36,7 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 #: Most sets in one slice of a cell.
 SLICE_SETS = 500
-#: Empty hash stretches that a set may have before they count as agreement.
+#: Empty hash stretches that a set may have before they count as agreement, besides those to be expected.
 SPARE = 3
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
@@ -49,14 +49,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
+def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles; fewer words than a shingle has are one, no words none."""
     words = spaced_words(text)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(hashes) < SHINGLE_WORDS:
-        return mixed((hashes * _ODD[: len(hashes)]).sum(keepdims=True) + np.uint64(len(hashes))) if len(hashes) else hashes
-    n = len(hashes) - SHINGLE_WORDS + 1
-    return np.unique(mixed(sum(hashes[k : k + n] * _ODD[k] for k in range(SHINGLE_WORDS))))
+    places = _ODD[0] ** np.arange(shingle_words, dtype=np.uint64)
+    if len(hashes) < shingle_words:
+        return mixed((hashes * places[: len(hashes)]).sum(keepdims=True) + np.uint64(len(hashes))) if len(hashes) else hashes
+    n = len(hashes) - shingle_words + 1
+    return np.unique(mixed(sum(hashes[k : k + n] * places[k] for k in range(shingle_words))))
 
 
 def set_number(hashes: np.ndarray) -> int | None:
@@ -82,19 +83,21 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
         if not differing:
             continue
         parts = differing + 1 + SPARE
+        spare = SPARE + int(2 * parts * np.exp(-level / parts))  # short stretches are often empty
+        parts += spare - SPARE
         cuts = np.searchsorted(hashes, np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64))
         cuts = np.concatenate([[0], cuts, [len(hashes)]])
         names = mixed((total[cuts[1:]] - total[cuts[:-1]]) * _ODD[0] + np.arange(parts, dtype=np.uint64) * _ODD[1] + np.full(parts, level, np.uint64) * _ODD[2])
         full = np.diff(cuts) > 0
-        # With up to SPARE empty stretches, a partner still agrees on a full one; beyond, empty ones count too.
-        out.append(names[full] if (~full).sum() <= SPARE else names)
+        # With up to ``spare`` empty stretches, a partner still agrees on a full one; beyond, empty ones count too.
+        out.append(names[full] if (~full).sum() <= spare else names)
     return np.concatenate(out)
 
 
-def profile(docs: DataFrame, percent: int) -> DataFrame:
+def profile(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     def make():
         def one(doc_id, text):
-            hashes = shingle_set(text)
+            hashes = shingle_set(text, shingle_words)
             yield doc_id, len(hashes), set_number(hashes), signatures(hashes, percent).view(np.int64)
 
         return one
@@ -145,7 +148,7 @@ def search(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None)
             yield int(order[q]), order[linked]
 
 
-def search_cells(rows: DataFrame, percent: int) -> DataFrame:
+def search_cells(rows: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Search each cell's rows (cell, low, high, slice, set_id, text), streamed one cell at a time."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -154,7 +157,7 @@ def search_cells(rows: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, low, high), group in groupby(cells(batches), key=lambda r: r[:3]):
-            members = {r[4]: (r[3], hashes) for r in group if set_number(hashes := shingle_set(r[5])) == r[4]}
+            members = {r[4]: (r[3], hashes) for r in group if set_number(hashes := shingle_set(r[5], shingle_words)) == r[4]}
             if len(members) < 2:
                 continue
             ids, (sides, sets) = list(members), zip(*members.values())
@@ -179,7 +182,7 @@ def search_cells(rows: DataFrame, percent: int) -> DataFrame:
     return rows.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high").mapInArrow(run, from_arrow_schema(_LINKS))
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = SLICE_SETS) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = SLICE_SETS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: its shingle count, its group's smallest id and how many other texts it links with.
 
     Missing and empty texts have no shingles and link with nothing. A text that only rows without an id hold is
@@ -187,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = S
     their text are grouped by their texts. Other columns of ``docs`` are not read.
     """
     folder = new_work_dir(docs.sparkSession, "near_duplicates")
-    profiles = stored(profile(docs, percent), f"{folder}/profiles")
+    profiles = stored(profile(docs, percent, shingle_words), f"{folder}/profiles")
     keys = profiles.select("set_id", F.explode("signatures").alias("signature"))
     # The smallest and largest set of a signature tell whether it is shared, without gathering its sets.
     shared = keys.groupBy("signature").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b < last").select("signature", "b")
@@ -203,7 +206,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = S
     rows = chosen.join(texts, "first_id").withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
     rows = rows.select("cell", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice", "set_id", "text")
-    links = stored(search_cells(rows, percent), f"{folder}/links")
+    links = stored(search_cells(rows, percent, shingle_words), f"{folder}/links")
 
     groups = stored(connected_components(links.select("a", "b"), f"{folder}/groups"), f"{folder}/roots")
     named = groups.join(sets, F.col("node") == F.col("set_id")).select("node", "root", "first_id")

@@ -23,18 +23,24 @@ KINDS = ("assign", "access", "hex", "guess")
 #: A value behind a credential word is a secret from this many guesses on, as a power of ten.
 MIN_GUESSES_LOG10 = 10.0
 MASK = "[SECRET]"
-#: Longest value that is priced in one piece; a longer one costs at least as much as its beginning.
-PRICED_CHARS = 64
+#: Starts of one repeat or keyboard walk that are tried; going on from an earlier start is cheaper than a later one.
+RUN_STARTS = 16
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ASSIGN_WORDS = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-#: Words that announce a credential beyond the fixed pattern, then "is", ":" or "=", then the value.
+#: Words that announce a credential beyond the fixed pattern, alone or as a part of an identifier such as DB_PASS or
+#: dbPass, then "is", ":" or "=", then the value. An authorization scheme may stand before the value.
 _CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|pass|secret|credentials?|token|api[ _-]?key|auth|bearer|login)["']?(?:\x20{0,4}[:=]\x20{0,4}|\x20is\x20)["']?([^\s"'<>]{6,})""",
+    r"""(?:(?<![A-Za-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z]))|(?=passw|secret|token))"""
+    r"""(?:(?:password|passwd|passphrase|passcode|pwd|pass|secret|credential|token|(?:api|access|private)[ _-]?key|authorization|auth|bearer|login)s?"""
+    r"""(?:[_-]?key|_[A-Za-z0-9]+|[0-9]+|(?-i:[A-Z][a-z0-9]+)){0,4}["']?(?:\x20{0,4}[:=]\x20{0,4}|\x20is\x20)["']?(?:(?:bearer|basic|token)\x20{1,4})?"""
+    r"""|bearer\x20{1,4})["']?([^\s"'<>]{6,})""",
     re.I | re.A,
 )
+#: What may close a bracket or a list item around a value.
+_CLOSING = ",;:)]}"
 #: The most used words of leaked passwords and placeholders, commonest first.
 COMMON_WORDS = (
     "password", "qwerty", "admin", "welcome", "login", "letmein", "monkey", "dragon", "master", "hello", "secret", "changeme", "default", "example",
@@ -48,6 +54,7 @@ _NEXT = {pair for row in KEYBOARD_ROWS for a, b in zip(row, row[1:]) for pair in
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
 #: Letters that read like a word: never more than three consonants in a row.
 _WORDLIKE = re.compile(r"[A-Za-z]?(?:[bcdfghj-np-tv-xz]{0,3}[aeiouy])+[bcdfghj-np-tv-xz]{0,3}")
+_LONGEST_WORD = max(map(len, COMMON_WORDS))
 _LEET = str.maketrans("013457@$!", "oieastasi")
 
 _SCHEMA = pa.schema([
@@ -57,52 +64,68 @@ _SCHEMA = pa.schema([
 
 
 def guess_cost(value: str) -> float:
-    """Log10 of the guesses that find ``value``, over the cheapest way to split it into known patterns."""
-    value = value[:PRICED_CHARS]
+    """Log10 of the guesses that find ``value``, over the cheapest way to split it into known patterns.
+
+    Splits that reach ``MIN_GUESSES_LOG10`` are not followed further; without a cheaper one the cost is infinite. So
+    the whole value counts, however long, and the search ends soon after it has become expensive.
+    """
     low = value.lower()
     plain = low.translate(_LEET)
     n = len(value)
     best = [0.0] + [math.inf] * n
+    furthest = same = walk = 0
     for i in range(n):
+        if i > furthest:
+            return math.inf
+        if i and value[i] != value[i - 1]:
+            same = i
+        if i and low[i - 1 : i + 1] not in _NEXT:
+            walk = i
+        if best[i] >= MIN_GUESSES_LOG10:
+            continue
         reach: dict[int, float] = {}
 
         def offer(end: int, guesses: float) -> None:
             reach[end] = min(reach.get(end, math.inf), math.log10(guesses))
 
-        for j in range(i + 1, n + 1):
+        for j in range(i + 1, min(n, i + _LONGEST_WORD) + 1):
             if word := _RANK.get(low[i:j]) or (r := _RANK.get(plain[i:j])) and 4 * r:
                 offer(j, word * (1 if value[i:j] == low[i:j] else 2) + 1)
         j = i + 1
-        while j < n and value[j] == value[i]:
+        while i - same < RUN_STARTS and j < n and value[j] == value[i]:
             j += 1
         for end in range(i + 3, j + 1):  # a repeated character
             offer(end, 40 * (end - i))
-        for size in range(2, (n - i) // 2 + 1):  # a repeated group, priced as one group and a count
+        for size in range(2, min(7, (n - i) // 2) + 1):  # a repeated group, priced as one group and a count; longer ones cost too much
+            if i >= RUN_STARTS and value[i - RUN_STARTS : i] == value[i - RUN_STARTS + size : i + size]:
+                continue
             times = 1
             while value.startswith(value[i : i + size], i + times * size):
                 times += 1
             if times > 1:
                 offer(i + times * size, 10 ** min(1.4 * size, 12) * times)
         j = i + 1
-        while j < n and low[j - 1 : j + 1] in _NEXT:
+        while i - walk < RUN_STARTS and j < n and low[j - 1 : j + 1] in _NEXT:
             j += 1
         for end in range(i + 3, j + 1):  # neighbouring keys or letters
             offer(end, 60 * (end - i))
         if date := _DATE.match(value, i):
             offer(date.end(), 365 * 60)
-        if (word := _WORDLIKE.match(value, i)) and len(word[0]) >= 4:  # natural words hold about two bits a letter
+        if (word := _WORDLIKE.match(value, i, i + 64)) and len(word[0]) >= 4:  # natural words hold about two bits a letter
             offer(word.end(), 10 ** (0.6 * len(word[0])))
         pool = 10 if value[i].isdigit() else 26 if value[i].isascii() and value[i].isalpha() else 40
         offer(i + 1, pool)
         for end, cost in reach.items():
             best[end] = min(best[end], best[i] + cost + 0.1)  # the price of another piece
-    return best[n]
+            if best[end] < MIN_GUESSES_LOG10:
+                furthest = max(furthest, end)
+    return best[n] if best[n] < MIN_GUESSES_LOG10 else math.inf
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` in code points, end exclusive, by start and then kind.
 
-    A priced value that overlaps a pattern's span adds nothing. Each pattern scans the text only where a plain
+    A priced value that the patterns' spans cover whole adds nothing. Each pattern scans the text only where a plain
     search finds its fixed part.
     """
     spans: list[tuple[int, int, str]] = []
@@ -111,13 +134,18 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    taken = sorted((start, end) for start, end, _ in spans)
+    taken: list[tuple[int, int]] = []
+    for start, end in sorted(s[:2] for s in spans):
+        if taken and start <= taken[-1][1]:
+            start, end = taken[-1][0], max(end, taken.pop()[1])
+        taken.append((start, end))
     at = 0
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
         while at < len(taken) and taken[at][1] <= start:
             at += 1
-        if not any(s < end and e > start for s, e in taken[at : at + 3]) and guess_cost(m[1]) >= MIN_GUESSES_LOG10:
+        covered = at < len(taken) and taken[at][0] <= start and not text[taken[at][1] : end].strip(_CLOSING)
+        if not covered and guess_cost(m[1]) >= MIN_GUESSES_LOG10:
             spans.append((start, end, "guess"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

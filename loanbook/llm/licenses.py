@@ -1,10 +1,11 @@
 """License scans: find license notices in texts by an exact set-similarity join with notice templates.
 
-A text block (a line) matches a template when it holds at least a given share of the template's words. The join is
-exact and filtered: words are ordered by how many blocks of the whole corpus hold them, rarest first; a match must
-share one of the template's first words in that order (prefix filter), the block must hold enough known words
-(length filter), and the places of the first shared word must leave room for the needed overlap (positional
-filter). Only what passes is counted out. Beside the join, fixed phrases are located word by word.
+A text block (a run of words, whatever its line breaks) matches a template when it holds at least a given share of
+the template's words, and among them those that name the license. The join is exact and filtered: words are ordered
+by how many texts of the whole corpus hold them, rarest first; a match must share one of the template's first words in
+that order (prefix filter), the block must hold enough known words (length filter), and the places of the first shared
+word must leave room for the needed overlap (positional filter). Only what passes is counted out. Beside the join,
+fixed phrases are located word by word.
 
 Everything is DataFrame functions. The templates are a short list in code, so their table may be broadcast.
 """
@@ -21,23 +22,37 @@ from loanbook.session import read_table
 
 #: Phrases that name a license wherever their words stand one after another.
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
-#: Notices as their licenses word them; a block may leave out a fifth of a notice's words.
+
+
+def versioned(name: str, number: int) -> str:
+    """Pattern of a license's name with its version behind it, or before it as in "version 2 of the"."""
+    between = r"(?: (?!(?:general|lesser|affero|mozilla|apache|cc|mit|bsd) )\S+)*? (?:version|license|v|gpl|or|and)"
+    before = rf" {number}(?: (?:0|or|any|later|at|your|option|version))* of(?: the)?(?: gnu)? {name} "
+    return rf"{before}|(?<! lesser| affero| library) {name}(?:{between})? {number} "
+
+
+#: Notices as their licenses word them, and a pattern of what names the license; a block may leave out a fifth of a
+#: notice's words, but not its name. Notices that hold no name are known by their wording alone.
 TEMPLATES = (
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("gpl-2", "gnu general public license version 2"),
-    ("gpl-3", "gnu general public license version 3"),
-    ("lgpl-3", "gnu lesser general public license version 3"),
-    ("agpl-3", "gnu affero general public license version 3"),
-    ("mpl-2", "mozilla public license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "licensed under cc by 4 0"),
-    ("cc-by", "creative commons attribution 4 0 international license"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc0", "creative commons zero public domain dedication"),
+    ("mit", "released under the mit license", "(?<! at) mit "),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ""),
+    ("apache-2", "licensed under the apache license version 2 0", versioned("apache", 2)),
+    ("gpl-2", "gnu general public license version 2", versioned("general", 2)),
+    ("gpl-3", "gnu general public license version 3", versioned("general", 3)),
+    ("lgpl-3", "gnu lesser general public license version 3", versioned("lesser(?: general)?", 3)),
+    ("agpl-3", "gnu affero general public license version 3", versioned("affero(?: general)?", 3)),
+    ("mpl-2", "mozilla public license version 2 0", versioned("mozilla", 2)),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ""),
+    ("cc-by", "licensed under cc by 4 0", " cc by (?!sa |nc |nd )"),
+    ("cc-by", "creative commons attribution 4 0 international license", " attribution (?!share|non|no )"),
+    ("cc-by-sa", "licensed under cc by sa 4 0", " cc by (?:nc )?sa "),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international license", " sharealike "),
+    ("cc-by-nc", "licensed under cc by nc 4 0", " cc by nc "),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license", " noncommercial "),
+    ("cc0", "creative commons zero public domain dedication", ""),
 )
+#: Blocks start this many words apart and are twice as long, so any notice of up to this many words lies within one.
+BLOCK_STEP = 20
 MIN_CONTAINMENT = 0.8
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -80,47 +95,42 @@ def located_phrases(docs: DataFrame) -> DataFrame:
     )
 
 
-def matching_blocks(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """``(key, label, containment)`` of every line and template that reach the containment.
-
-    Where templates of several licenses match one line, the one sharing the most words with it counts, and of those
-    the one it holds most fully: the words of one license's notice may nearly all stand in another's.
-    """
+def matching_blocks(docs: DataFrame, templates: Sequence[tuple[str, str, str]] = TEMPLATES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """``(key, label, containment)`` of blocks and templates that reach the containment and name the license."""
     spark = docs.sparkSession
-    known = sorted({w for _, notice in templates for w in notice.split()})
-    line_words = F.split(F.translate("line", _UPPER, _LOWER), _BETWEEN_WORDS)
-    least = min(math.ceil(min_containment * len({*notice.split()})) for _, notice in templates)
-    blocks = (
-        docs.select(row_key("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("block", "line"))
-        .select("key", "block", F.array_intersect(line_words, F.array(*map(F.lit, known))).alias("words"))
-    )
-    # The counts cover every block of the corpus and are one row per template word.
-    held = {r.word: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+    known = sorted({w for _, notice, _ in templates for w in notice.split()})
+    words = F.split(F.translate("text", _UPPER, _LOWER), _BETWEEN_WORDS)
+    texts = docs.where("text is not null").select(row_key("doc_id", "text").alias("key"), words.alias("words"))
+    # The counts cover every text of the corpus and are one row per template word.
+    counts = texts.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, known)))).alias("word")).groupBy("word").count()
+    held = {r.word: r["count"] for r in counts.collect()}
     order = {w: k for k, w in enumerate(sorted(known, key=lambda w: (held.get(w, 0), w)))}
     prefixes = []
-    for number, (label, notice) in enumerate(templates):
+    for number, (label, notice, name) in enumerate(templates):
         ranks = sorted(order[w] for w in {*notice.split()})
         needed = math.ceil(min_containment * len(ranks))
-        prefixes += [(rank, place, number, label, ranks, needed) for place, rank in enumerate(ranks[: len(ranks) - needed + 1])]
-    table = spark.createDataFrame(prefixes, "rank int, template_place int, template int, label string, ranks array<int>, needed int")
-
-    ranked = F.array_sort(F.transform("words", lambda w: F.element_at(F.create_map(*(F.lit(x) for pair in order.items() for x in pair)), w)))
-    long_enough = blocks.where(F.size("words") >= least).select("key", "block", ranked.alias("held"))
+        prefixes += [(rank, place, number, label, name, ranks, needed) for place, rank in enumerate(ranks[: len(ranks) - needed + 1])]
+    table = spark.createDataFrame(prefixes, "rank int, template_place int, template int, label string, name string, ranks array<int>, needed int")
+    first = {p[0] for p in prefixes}
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(BLOCK_STEP))
+    blocks = texts.select("key", F.explode(F.transform(starts, lambda start: F.slice("words", start, 2 * BLOCK_STEP))).alias("block"))
+    blocks = blocks.where(F.arrays_overlap("block", F.array(*(F.lit(w) for w, k in order.items() if k in first))))
+    shared = F.array_intersect("block", F.array(*map(F.lit, known)))
+    ranked = F.array_sort(F.transform(shared, lambda w: F.element_at(F.create_map(*(F.lit(x) for pair in order.items() for x in pair)), w)))
+    blocks = blocks.select("key", F.concat(F.lit(" "), F.array_join("block", " "), F.lit(" ")).alias("block"), ranked.alias("held"))
     room = F.least(F.size("ranks") - F.col("template_place"), F.size("held") - F.col("place"))
     overlap = F.size(F.array_intersect("held", "ranks"))
-    found = (
-        long_enough.select("key", "block", "held", F.posexplode("held").alias("place", "rank"))
+    return (
+        blocks.select("key", "block", "held", F.posexplode("held").alias("place", "rank"))
         .join(F.broadcast(table), "rank")
         .where((F.size("held") >= F.col("needed")) & (room >= F.col("needed")))
-        .select("key", "block", "label", "needed", overlap.alias("overlap"), (overlap / F.size("ranks")).alias("containment"))
-        .where("overlap >= needed")
+        .where((overlap >= F.col("needed")) & F.rlike("block", F.col("name")))
+        .select("key", "label", (overlap / F.size("ranks")).alias("containment"))
     )
-    closest = F.max(F.struct("overlap", "containment")).alias("closest")
-    best = found.groupBy("key", "block").agg(closest, F.collect_set(F.struct(F.struct("overlap", "containment").alias("near"), "label")).alias("matches"))
-    return best.select("key", F.explode(F.filter("matches", lambda m: m.near == F.col("closest"))).alias("match")).select("key", "match.label", "match.near.containment")
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str, str]] = TEMPLATES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """One row per document with its fixed phrases, all license labels and a score.
 
     ``score`` is 1 with a fixed phrase, else the best containment of a template, else 0. Missing and empty texts

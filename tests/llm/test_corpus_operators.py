@@ -111,6 +111,19 @@ def test_phrases_and_notices(spark):
     assert [got[k].labels for k in (2, 5, 6, 7)] == ["gpl-3", "apache-2", "agpl-3", ""]
 
 
+def test_notices_across_line_breaks(spark):
+    filler = "word " * 33
+    rows = [
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", "bsd"),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "gpl-3"),
+        (filler + "\n# under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License", "gpl-3"),
+        ("GNU General Public License version 3\nGNU Lesser General Public License version 3", "gpl-3,lgpl-3"),
+        ("Mozilla Public License, v. 2.0\nversion 3 of the GNU General Public License", "gpl-3,mpl-2"),
+    ]
+    got = licenses.scan_licenses(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(rows)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == [labels for _, labels in rows]
+
+
 def test_personal_data_matches_plain_patterns(spark):
     kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 

@@ -124,6 +124,16 @@ def test_notices_across_line_breaks(spark):
     assert [r.labels for r in got] == [labels for _, labels in rows]
 
 
+def test_notices_need_the_name_of_their_license(spark):
+    rows = [
+        ("Released under the BSD License.", ""), ("Released under the MIT.", "mit"), ("Mozilla Public License version 1.0", ""),
+        ("released " + "word " * 50 + "under the license", ""), ("GNU General Public License version 4", ""),
+        ("Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"), ("Licensed under CC BY 4.0", "cc-by"), ("Licensed under CC BY-SA 4.0", "cc-by-sa"),
+    ]
+    got = licenses.scan_licenses(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(rows)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == [labels for _, labels in rows]
+
+
 def test_personal_data_matches_plain_patterns(spark):
     kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 

@@ -14,6 +14,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanbook.llm import decontamination, licenses, mixing, ngram_join, personal_data, quality, secrets, token_counts, toxicity, warc
 from loanbook.session import new_work_dir
 
@@ -73,6 +74,14 @@ def test_jaccard_groups_match_all_pairs(docs, texts, slice_sets):
     assert len({*group}) < len(group)
 
 
+def test_corpus_drops_copies_that_share_four_fifths_of_five_words(spark):
+    words = [f"w{k}" for k in range(100)]
+    near, far = words[:50] + ["changed"] + words[51:70] + ["changed"] + words[71:], words[:30] + ["changed"] + words[31:60] + ["changed"] + words[61:80] + ["changed"] + words[81:]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate([words, near, far])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_distinct(spark, docs, "").collect()) == [0, 2]
+    assert {r.doc_id for r in ngram_join.near_duplicates(docs).where("doc_id = component_id").collect()} == {0, 1, 2}
+
+
 def test_benchmark_passages_match_a_window_scan(spark, docs, texts):
     items = [(1, " ".join(texts[4].split()[:40]).upper()), (2, "one two"), (10, None), (None, "one"), (3, texts[7]), (3, texts[8])]
     windows: dict[tuple, set[str]] = {}

@@ -39,6 +39,7 @@ _CONTEXT = re.compile(
     r"""|bearer\x20{1,4})["']?([^\s"'<>]{6,})""",
     re.I | re.A,
 )
+_REST = re.compile(r"""[^\s"'<>]*""")
 #: What may close a bracket or a list item around a value.
 _CLOSING = ",;:)]}"
 #: The most used words of leaked passwords and placeholders, commonest first.
@@ -174,9 +175,14 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_text(text: str, mask: str = MASK) -> str:
-    """The text with each stretch of overlapping secrets replaced by ``mask``."""
+    """The text with each stretch of overlapping secrets replaced by ``mask``.
+
+    An assigned credential goes up to the end of its value, also past characters that its pattern does not know.
+    """
     out, done = [], 0
-    for start, end, _ in find_secrets(text):
+    for start, end, kind in find_secrets(text):
+        if kind == "assign":
+            end += len(_REST.match(text, end)[0].rstrip(_CLOSING))
         if start >= done:
             out += [text[done:start], mask]
         done = max(done, end)

@@ -172,6 +172,12 @@ def test_secrets(spark):
     assert secrets.guess_cost("changeme123") < 6 < secrets.guess_cost("vK9#qLw2")
 
 
+def test_secrets_are_masked_whole():
+    # Made-up passwords.
+    assert [s[2] for s in secrets.find_secrets("password: x7Gqwv@pZ2vK9#qLw2")] == ["assign", "guess"]
+    assert secrets.mask_text("password: S3cr3tP@ssw0rd!xK9 end") == "[SECRET] end"
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     shared = "<p>shared</p>" * 50
     pages = [(5, "u5", shared), (2, "u 2\r\n", shared), (3, None, None), (9, "u9", ""), (7, "u7", "é" * 3000)] + [(100 + k, "u", f"page {k}" * k) for k in range(40)]

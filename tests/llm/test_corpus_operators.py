@@ -82,6 +82,18 @@ def test_corpus_drops_copies_that_share_four_fifths_of_five_words(spark):
     assert {r.doc_id for r in ngram_join.near_duplicates(docs).where("doc_id = component_id").collect()} == {0, 1, 2}
 
 
+def test_corpus_keeps_repeated_and_unnamed_rows_once(spark, monkeypatch):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a, "en"), (1, a, "en"), (1, b, "en"), (None, c, "en"), (None, c, "en"), (None, a, "en"), (None, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert {tuple(r)[:2] for r in kept.collect()} == {(1, a), (1, b), (None, c), (None, None)} and kept.count() == 4
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: spark.createDataFrame([(1,)], "doc_id long"))
+    mixed = corpus_pipeline.set_mix(spark, docs, "").collect()
+    assert sorted(map(str, (tuple(r)[:3] for r in mixed))) == sorted(map(str, rows))
+
+
 def test_benchmark_passages_match_a_window_scan(spark, docs, texts):
     items = [(1, " ".join(texts[4].split()[:40]).upper()), (2, "one two"), (10, None), (None, "one"), (3, texts[7]), (3, texts[8])]
     windows: dict[tuple, set[str]] = {}

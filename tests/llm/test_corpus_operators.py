@@ -190,6 +190,12 @@ def test_secrets_are_masked_whole():
     assert secrets.mask_text("password: S3cr3tP@ssw0rd!xK9 end") == "[SECRET] end"
 
 
+@pytest.mark.parametrize("before", ["DB_PASS=", "MYSQL_PWD=", "aws_secret_access_key = ", "private_key: ", "Authorization: Bearer "])
+def test_credential_words_within_identifiers(before):
+    # A made-up key.
+    assert secrets.mask_text(f"{before}x7Gq!pZ2vK9#qLw2 end") == f"{before}[SECRET] end"
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     shared = "<p>shared</p>" * 50
     pages = [(5, "u5", shared), (2, "u 2\r\n", shared), (3, None, None), (9, "u9", ""), (7, "u7", "é" * 3000)] + [(100 + k, "u", f"page {k}" * k) for k in range(40)]

@@ -196,6 +196,11 @@ def test_credential_words_within_identifiers(before):
     assert secrets.mask_text(f"{before}x7Gq!pZ2vK9#qLw2 end") == f"{before}[SECRET] end"
 
 
+def test_long_values_are_priced_whole():
+    # A made-up key behind padding.
+    assert secrets.guess_cost("=" * 64 + "x7Gq!pZ2vK9#qLw2") >= secrets.MIN_GUESSES_LOG10 > secrets.guess_cost("=" * 500)
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     shared = "<p>shared</p>" * 50
     pages = [(5, "u5", shared), (2, "u 2\r\n", shared), (3, None, None), (9, "u9", ""), (7, "u7", "é" * 3000)] + [(100 + k, "u", f"page {k}" * k) for k in range(40)]

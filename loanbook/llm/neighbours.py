@@ -27,6 +27,8 @@ DIMENSIONS = 64
 NEIGHBOURS = 15
 #: Similarities are raised to this power before they weigh a vote, so that close neighbours count most.
 SHARPNESS = 4
+#: Features weigh in by how much they vary; those that hardly do are held back by this.
+LEAST_SPREAD = 1e-3
 #: Good enough to keep from this share of the vote on.
 THRESHOLD = 0.3
 #: Documents compared with the labelled vectors at once.
@@ -71,16 +73,17 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABEL
         return Neighbours(np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), np.empty((0, 1), np.float32), y, 0.5)
     table = np.zeros((rows.count, BUCKETS), np.float32)
     table[rows.row, rows.index] = rows.value
-    mean = table.mean(axis=0)
-    table -= mean
+    mean, scale = table.mean(axis=0), 1 / (table.std(axis=0) + LEAST_SPREAD)
+    table = (table - mean) * scale
     # The right singular vectors follow from the small matrix of products between the labelled texts.
     sizes, left = np.linalg.eigh((table @ table.T).astype(np.float64))
     kept = np.argsort(-sizes)[:dimensions]
     kept = kept[sizes[kept] > 1e-9 * max(sizes.max(), 1e-9)]
     if not len(kept):  # all labelled texts are alike
         return Neighbours(np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), np.zeros((0, 1), np.float32), y[:0], float(y.mean()))
-    projection = (table.T @ (left[:, kept] / np.sqrt(sizes[kept])).astype(np.float32)).astype(np.float32)
-    return Neighbours(projection, mean @ projection, unit(table @ projection), y, float(y.mean()))
+    axes = table.T @ (left[:, kept] / np.sqrt(sizes[kept])).astype(np.float32)
+    vectors, projection = unit(table @ axes), scale[:, None] * axes
+    return Neighbours(projection, mean @ projection, vectors, y, float(y.mean()))
 
 
 def score_by_neighbours(docs: DataFrame, model: Neighbours, threshold: float = THRESHOLD) -> DataFrame:

@@ -3,9 +3,9 @@
 A bigram touches at most two letters, so one edit leaves one of two disjoint bigrams of a word as it was. Bigrams are
 ordered by how many words hold them, rarest first. Each word's first three make up its prefix, and a dynamic program
 chooses the two disjoint ones of it that the fewest words hold: its pivots. Of two words one edit apart, the one whose
-prefix ends first has a pivot in the other's prefix. One edit also lies wholly before or wholly behind that pivot, so
-its place, from the start or from the end, and all letters on that side agree. Pivots meet prefixes on all of this at
-once, and what meets is verified.
+prefix ends first has a pivot in the other's prefix. The edit also lies wholly before or wholly behind that pivot, so
+its place, from the start or from the end, and all letters on that side agree. Pivots meet the bigrams of prefixes on
+all of this at once, and what meets is verified.
 
 Texts are read once for their word counts; everything later works on the vocabulary, as joins.
 """
@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,6 +32,8 @@ MIN_COUNT = 2
 #: A near word is the common form when it occurs at least this many times as often.
 DOMINANCE = 10
 GRAM, PREFIX_GRAMS = 2, 3
+#: Places that are left open at once for the edit; fewer mean more keys for each word but fewer vain comparisons.
+STRETCH = 3
 #: Words that one task counts before it hands on its counts.
 MAX_COUNTED = 500_000
 
@@ -38,7 +41,7 @@ _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode(
 _APART = bytes(b for b in range(0xC0) if not chr(b).isascii() or not chr(b).isalpha())
 _LETTERS = bytes.maketrans(_UPPER + _APART, _LOWER + b" " * len(_APART))
 _COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64())])
-_ENTRIES = pa.schema([("word", pa.string()), ("n", pa.int64()), ("pivot", pa.bool_()), ("last", pa.int32()), ("meets", pa.string())])
+_ENTRIES = pa.schema([("key", pa.int64()), ("last", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
 
 
 def latin_words(text: str | None) -> list[bytes]:
@@ -92,49 +95,68 @@ def choose_pivots(places: list[int], costs: list[int]) -> set[int]:
     return best[1]
 
 
-def index_entries(word: str, order: dict[str, int], held: dict[str, int]) -> Iterator[tuple[bool, int, str]]:
-    """``(pivot, last, meets)``: what the word's pivots look for, and what its prefix answers to.
+def meeting_keys(word: str, agreed: int, from_start: bool, other: int) -> Iterator[int]:
+    """Under these keys meet words that agree on ``agreed`` letters at one end and are one edit apart on the rest.
 
-    ``last`` is where the word's prefix ends in the order of bigrams. All places of the prefix's last bigram belong
-    to it. A pivot looks for words of its own length and, from either end, for those a letter longer or shorter.
+    ``other`` is the length of the word that answers. There is a key for each stretch of ``STRETCH`` places in the rest
+    where the edit may be; it names the letters on either side of that stretch, which the edit leaves as they were.
     """
-    grams = [word[k : k + GRAM] for k in range(len(word) - GRAM + 1)]
-    ranked = sorted((order[g], k) for k, g in enumerate(grams))
-    last = ranked[PREFIX_GRAMS - 1][0]
-    places = sorted(k for _, k in ranked[:PREFIX_GRAMS])
-    pivots = choose_pivots(places, [held[grams[k]] for k in places])
-    size = len(word)
-    for rank, k in ranked:
-        if rank > last:
-            break
-        up_to, from_here = word[: k + GRAM] + "-", "-" + word[k:]
-        yield False, last, f"{size}{up_to}"
-        yield False, last, f"{size}{from_here}"
-        if k in pivots:
-            for other in (size - 1, size, size + 1):
-                yield True, last, f"{other}{up_to}"
-                yield True, last, f"{other}{from_here}"
-
-
-def near_words(words: DataFrame, folder: str) -> DataFrame:
-    """``(word, n, near, near_n)`` of all words one inserted, deleted or replaced letter apart, in both directions."""
-    held = gram_counts(words)
-    order = {g: k for k, g in enumerate(sorted(held, key=lambda g: (held[g], g)))}
+    fixed, rest = (word[:agreed], word[agreed:]) if from_start else (word[len(word) - agreed :], word[: len(word) - agreed])
+    left = other - agreed - 1
+    for start in range(0, max(left + 1, 1), STRETCH):
+        behind = max(left + 1 - start - STRETCH, 0)
+        yield text_key(f"{other}{'<>'[from_start]}{fixed}{start}{rest[:start]}-{rest[len(rest) - behind :]}")
+
+
+def text_key(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - 2**63
 
-    def make():
-        def one(word, n):
-            for entry in index_entries(word, order, held):
-                yield word, n, *entry
 
-        return one
+class GramOrder:
+    """The order of bigrams, rarest first, and what follows from it for each word.
 
-    entries = stored(map_texts(words.select("word", "n"), make, _ENTRIES), f"{folder}/entries")
-    wanted = entries.where("pivot").select("meets", "word", "n", F.col("last").alias("ends"))
-    answers = entries.where("not pivot").select("meets", F.col("word").alias("near"), F.col("n").alias("near_n"), "last")
-    met = wanted.join(answers, "meets").where("ends <= last and word <> near").where(F.levenshtein("word", "near", 1) == 1)
-    pairs = met.select("word", "n", "near", "near_n")
+    Both kinds of entries carry ``last``, where the word's prefix ends in the order. All places of the prefix's last
+    bigram belong to the prefix.
+    """
+
+    def __init__(self, held: dict[str, int]):
+        self.held = held
+        self.rank = {g: k for k, g in enumerate(sorted(held, key=lambda g: (held[g], g)))}
+
+    def prefix(self, word: str) -> tuple[int, list[int]]:
+        ranked = sorted((self.rank[word[k : k + GRAM]], k) for k in range(len(word) - GRAM + 1))
+        last = ranked[PREFIX_GRAMS - 1][0]
+        return last, [k for rank, k in ranked if rank <= last]
+
+    def wanted(self, word: str, n: int) -> Iterator[tuple]:
+        """What the pivots look for: an edit behind the first one leaves all up to it, any other all from the second on."""
+        last, places = self.prefix(word)
+        places = sorted(places[:PREFIX_GRAMS])
+        first, second = sorted(choose_pivots(places, [self.held[word[k : k + GRAM]] for k in places]))
+        for other in (len(word) - 1, len(word), len(word) + 1):
+            for agreed, from_start in ((first + GRAM, True), (len(word) - second, False)):
+                for key in meeting_keys(word, agreed, from_start, other):
+                    yield key, last, word, n
+
+    def answers(self, word: str, n: int) -> Iterator[tuple]:
+        """What the bigrams of the prefix answer to."""
+        last, places = self.prefix(word)
+        for k in places:
+            for agreed, from_start in ((k + GRAM, True), (len(word) - k, False)):
+                for key in meeting_keys(word, agreed, from_start, len(word)):
+                    yield key, last, word, n
+
+
+def near_words(words: DataFrame, path: str) -> DataFrame:
+    """``(word, n, near, near_n)`` of all words one inserted, deleted or replaced letter apart, in both directions."""
+    order = GramOrder(gram_counts(words))
+    wanted = map_texts(words.select("word", "n"), lambda: order.wanted, _ENTRIES)
+    answers = map_texts(words.select("word", "n"), lambda: order.answers, _ENTRIES)
+    answers = answers.select("key", F.col("last").alias("near_last"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    met = wanted.join(answers, "key").where("last <= near_last and word <> near").where(F.levenshtein("word", "near", 1) == 1)
+    pairs = stored(met.select("word", "n", "near", "near_n"), path)
     back = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return stored(pairs, f"{folder}/pairs").unionByName(back).distinct()
+    return pairs.unionByName(back).repartition("word").distinct()
 
 
 def follow_forms(forms: DataFrame, folder: str) -> DataFrame:

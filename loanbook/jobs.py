@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import checks, publish
-from loanbook.plans import arrears, calendar, marts, outcomes, payments, quality, risk, servicing, staging
+from loanbook.plans import allocation, arrears, calendar, early_warning, marts, outcomes, payments, quality, returns, risk, servicing, staging
 from loanbook.schemas import RAW_LOAN_COLUMNS, STG_LOAN_NAMES
 from loanbook.sources import ledger
 from loanbook.session import new_work_dir, read_table, use_utc
@@ -367,6 +367,26 @@ def loan_exit_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return outcomes.loan_exit_curves(loans(spark, base_dir, "grade", "loan_status", "issued_at", "last_payment_at"))
 
 
+def apply_payments_to_installments(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    basis = loans(spark, base_dir, "installment_amount", "issued_at", "term_months", "loan_status", "last_payment_at")
+    return allocation.apply_payments_to_installments(read_table(spark, base_dir, "payments"), basis)
+
+
+def vintage_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    basis = loans(spark, base_dir, "issued_at", "grade", "funded_amount", "outstanding_principal")
+    return returns.vintage_returns(read_table(spark, base_dir, "payments"), basis)
+
+
+def charge_off_early_warning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store what was known of each open loan, then score the loans fold by fold."""
+    use_utc(spark)
+    known = early_warning.behaviour(read_table(spark, base_dir, "payments"), loans(spark, base_dir))
+    known = known.join(early_warning.later_outcomes(_snapshots(spark, base_dir)), "loan_id", "left")
+    return early_warning.cross_fitted_scores(publish.materialize_table(known, new_work_dir(spark, "loan_behaviour")))
+
+
 # --- servicing ---------------------------------------------------------------------------------------
 
 def _snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.operators import compaction
 from loanbook.plans import payments as P
 
 
@@ -101,12 +102,40 @@ def insert_overwrite(df: DataFrame, target_path: str, partition: str) -> None:
 def read_overwritten(spark: SparkSession, target_path: str, partition: str) -> DataFrame:
     """The rows of a table written by :func:`insert_overwrite`: each partition at its newest write.
 
-    The newest write per partition is computed from partition values alone (one row per partition), so
-    the semi join that applies it is small and prunes superseded sub-partitions.
+    The newest writes come from partition values alone, one for each partition, and go into the scan as plain values.
+    So superseded files are not opened, nor are any that a compaction covers.
     """
-    table = spark.read.parquet(target_path)
-    newest = table.groupBy(partition).agg(F.max(WRITE).alias(WRITE))
-    return table.join(newest, [partition, WRITE], "left_semi").drop(WRITE)
+    through, path = compaction.compacted(spark, target_path)
+    table = spark.read.parquet(target_path).where(F.col(WRITE) > through)
+    newest: dict[int, list] = {}
+    for row in table.groupBy(partition).agg(F.max(WRITE).alias(WRITE)).collect():
+        newest.setdefault(row[WRITE], []).append(row[partition])
+    current = F.lit(False)
+    for write, values in newest.items():
+        named = F.col(partition).isin([v for v in values if v is not None])
+        current = current | ((F.col(WRITE) == write) & (named | F.col(partition).isNull() if None in values else named))
+    later = table.where(current).drop(WRITE)
+    if path is None:
+        return later
+    replaced = {v for values in newest.values() for v in values}
+    kept = spark.read.parquet(path)
+    if not replaced:
+        return kept
+    again = F.col(partition).isin([v for v in replaced if v is not None])
+    unnamed = F.col(partition).isNull()
+    kept = kept.where(~F.coalesce(again, F.lit(False)) & (~unnamed if None in replaced else F.lit(True)))
+    return kept.unionByName(later)
+
+
+def compact_overwritten(spark: SparkSession, target_path: str, partition: str) -> bool:
+    """Rewrite the table's current rows as one table; False when nothing was written since the last time."""
+    through, _ = compaction.compacted(spark, target_path)
+    newest = spark.read.parquet(target_path).where(F.col(WRITE) > through).agg(F.max(WRITE)).first()[0]
+    if newest is None:
+        return False
+    rows = read_overwritten(spark, target_path, partition).repartition(partition)
+    compaction.record(spark, target_path, rows, newest, (partition,))
+    return True
 
 
 def touched_month_totals(payments: DataFrame, arrived_since) -> DataFrame:

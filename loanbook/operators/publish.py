@@ -1,8 +1,9 @@
 """Materialising models: views, full-rebuild tables, and versioned publishing behind data tests.
 
 Publishing never overwrites data that readers may be scanning. Each build writes a new version folder;
-a model becomes visible only when a row naming that version is appended to the model's publish log,
-which Spark commits as one new file. Readers resolve the newest logged version. This assumes one writer
+models become visible only when rows naming their versions are appended to the publish log, which Spark
+commits as one new file. So models published together appear together, or not at all if the run ends
+early. Readers resolve the newest logged version. This assumes one writer
 per model and a store whose committed files are visible atomically (HDFS and most object stores with a
 commit protocol); S3 without one cannot promise it.
 """
@@ -15,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.operators.compaction import read_if_written
+
 _LOG_SCHEMA = "model string, version string, path string, published_at timestamp"
 
 
@@ -45,20 +48,20 @@ def write_candidate(df: DataFrame, root: str, model: str) -> tuple[str, DataFram
     return path, df.sparkSession.read.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, model: str, path: str) -> None:
-    """Make the version at ``path`` the one readers see, by appending it to the model's publish log."""
-    version = path.rsplit("/", 1)[-1]
-    row = [(model, version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/{model}/_publish_log")
+def publish(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make the given version of each model the one readers see, all at once."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(model, path.rsplit("/", 1)[-1], path, now) for model, path in paths.items()]
+    if rows:
+        spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_publish_log")
 
 
 def published_path(spark: SparkSession, root: str, model: str) -> str | None:
     """Path of the newest published version of ``model``, or None when nothing was published."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).json(f"{root}/{model}/_publish_log")
-    except Exception:  # the log folder does not exist before the first publish
+    log = read_if_written(lambda: spark.read.schema(_LOG_SCHEMA).json(f"{root}/_publish_log"))
+    if log is None:
         return None
-    newest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).limit(1).collect()
+    newest = log.where(F.col("model") == model).orderBy(F.col("published_at").desc(), F.col("version").desc()).limit(1).collect()
     return newest[0]["path"] if newest else None
 
 

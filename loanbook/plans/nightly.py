@@ -29,9 +29,9 @@ STAR_MODELS = ("dim_grade", "dim_purpose", "dim_state", "dim_loan_status", "dim_
 REPORT_SCHEMA = "model string, tests_failed bigint, published boolean, row_count bigint"
 
 
-def raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
+def raw_table(spark: SparkSession, raw_path: str, ledger_path: str) -> DataFrame:
     """The raw loan table; rows loaded from files carry no line number, which ranks them lowest."""
-    raw = landing.raw_rows(spark, raw_path).drop(landing.LOAD_ID)
+    raw = landing.recorded_rows(spark, raw_path, ledger_path).drop(landing.LOAD_ID)
     if SOURCE_LINE not in raw.columns:
         raw = raw.withColumn(SOURCE_LINE, F.lit(None).cast("bigint"))
     return raw
@@ -44,7 +44,7 @@ def _count(df: DataFrame | None) -> int | None:
 def nightly_build(spark: SparkSession, landing_root: str, listing: DataFrame, ledger_path: str,
                   raw_path: str, payments_df: DataFrame, publish_root: str) -> DataFrame:
     landing.load_new_files(spark, landing_root, listing, ledger_path, raw_path)
-    raw = raw_table(spark, raw_path)
+    raw = raw_table(spark, raw_path, ledger_path)
     candidates = {
         "stg_loans": staging.stg_loans(raw, keep_source=True),
         "dim_date": calendar.dim_date(spark),
@@ -63,11 +63,12 @@ def nightly_build(spark: SparkSession, landing_root: str, listing: DataFrame, le
     basis = None
     if star_ready:
         basis = publish.materialize_table(staging.latest_staged(stg), f"{publish_root}/_loan_basis/{uuid.uuid4().hex}")
+        star = {}
         for model in STAR_MODELS:
             df = marts.fct_loans(basis) if model == "fct_loans" else marts.dimension(basis, model)
-            path, stored = publish.write_candidate(df, publish_root, model)
-            publish.publish(spark, publish_root, model, path)
+            star[model], stored = publish.write_candidate(df, publish_root, model)
             rows.append((model, 0, True, stored.count()))
+        publish.publish(spark, publish_root, star)
     else:
         rows += [(model, 0, False, None) for model in STAR_MODELS]
 
@@ -75,7 +76,7 @@ def nightly_build(spark: SparkSession, landing_root: str, listing: DataFrame, le
         loans = basis if basis is not None else _published_basis(spark, publish_root)
         fact = payments.fct_payments(payments_df, loans, dim_date)
         path, stored = publish.write_candidate(fact, publish_root, "fct_payments")
-        publish.publish(spark, publish_root, "fct_payments", path)
+        publish.publish(spark, publish_root, {"fct_payments": path})
         rows.append(("fct_payments", 0, True, stored.count()))
     else:
         rows.append(("fct_payments", 0, False, None))

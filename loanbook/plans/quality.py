@@ -19,19 +19,20 @@ def run_data_tests(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_if_valid(spark: SparkSession, candidates: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each model as a candidate version, test the stored candidate, publish only passing models.
+    """Write each model as a candidate version, test the stored candidates, publish the passing models at once.
 
     A failing candidate stays in its own version folder and is never logged, so readers keep the
     previous published version. Returns one row per model: failed_checks and published.
     """
-    results = []
+    results, passing = [], {}
     for model, df in candidates.items():
         path, stored = publish.write_candidate(df, root, model)
         report = checks.run_declared_tests({model: stored}, DECLARED_TESTS)
         failed = report.agg(F.count_if(~F.col("passed")).alias("failed")).first()["failed"]
         if failed == 0:
-            publish.publish(spark, root, model, path)
+            passing[model] = path
         results.append((model, int(failed), failed == 0))
+    publish.publish(spark, root, passing)
     return spark.createDataFrame(results, "model string, failed_checks int, published boolean")
 
 

@@ -92,6 +92,18 @@ def test_failed_candidate_stays_unseen(spark, tmp_path):
         assert publish.read_published(spark, root, "stg_loans").count() == 1
 
 
+def test_models_are_published_together(spark, tmp_path):
+    root, old, new = str(tmp_path), {}, {}
+    for paths, rows in ((old, 1), (new, 2)):
+        for model in ("a", "b"):
+            paths[model], _ = publish.write_candidate(spark.range(rows), root, model)
+    publish.publish(spark, root, old)
+    seen = lambda: [publish.read_published(spark, root, m).count() for m in ("a", "b")]
+    assert seen() == [1, 1] and publish.read_published(spark, root, "c") is None
+    publish.publish(spark, root, new)
+    assert seen() == [2, 2]
+
+
 @pytest.mark.parametrize("name, members", [
     ("dim_grade", {("A", "A1"), ("B", "B2")}), ("dim_purpose", {("car",)}), ("dim_state", {("CA",), (None,)}),
     ("dim_loan_status", {("Fully Paid",), ("Current",)}), ("dim_borrower", {(None, None, None, None)}),

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import checks, publish
-from loanbook.plans import allocation, arrears, calendar, early_warning, marts, outcomes, payments, quality, returns, risk, servicing, staging
+from loanbook.plans import allocation, arrears, calendar, deliveries, early_warning, marts, monitoring, outcomes, payments, quality, returns, risk, servicing, staging
 from loanbook.schemas import RAW_LOAN_COLUMNS, STG_LOAN_NAMES
 from loanbook.sources import ledger
-from loanbook.session import new_work_dir, read_table, use_utc
+from loanbook.session import checkpoint_root, new_work_dir, read_table, use_utc
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,6 +416,35 @@ def status_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return servicing.status_roll_rates(loans(spark, base_dir, "loan_status"), _snapshots(spark, base_dir))
 
 
+def build_loan_monitoring_mart(spark: SparkSession, base_dir: str, buckets: int = 0) -> DataFrame:
+    """Store each loan's signals, arrears and servicing state in matching buckets, then publish the mart from them.
+
+    ``buckets`` is by default the number of shuffle partitions. A rerun publishes a new version in place of the last.
+    """
+    use_utc(spark)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, root = new_work_dir(spark, "loan_monitoring"), f"{checkpoint_root(spark)}/loanbook/marts"
+    basis = stored_loans(spark, base_dir)
+    paid = publish.materialize_table(payments.unique_payments(read_table(spark, base_dir, "payments")), f"{folder}/payments")
+    parts = {
+        "merged": servicing.merge_loan_snapshots(basis, _snapshots(spark, base_dir)),
+        "signals": monitoring.loan_signals(paid, basis), "gaps": monitoring.latest_arrears(paid, basis),
+    }
+    stored = {name: monitoring.stored_by_loan(df, f"{folder}/{name}", buckets) for name, df in parts.items()}
+    path, mart = publish.write_candidate(monitoring.monitoring_mart(**stored), root, "loan_monitoring")
+    publish.publish(spark, root, {"loan_monitoring": path})
+    return mart
+
+
+def delivery_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return deliveries.profile_deliveries(spark, _raw(spark, base_dir), new_work_dir(spark, "delivery_summaries"))
+
+
+def loan_record_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deliveries.loan_record_changes(_raw(spark, base_dir))
+
+
 # --- landing area and load ledger --------------------------------------------------------------------
 
 def stage_list(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,11 +31,12 @@ _ASSIGN_WORDS = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Words that announce a credential beyond the fixed pattern, alone or as a part of an identifier such as DB_PASS or
-#: dbPass, then "is", ":" or "=", then the value. An authorization scheme may stand before the value.
+#: dbPass, then "is", ":" or "=", then the value. An authorization scheme may stand before the value. The parts of an
+#: identifier are never given back, so that a long one is read once.
 _CONTEXT = re.compile(
     r"""(?:(?<![A-Za-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z]))|(?=passw|secret|token))"""
     r"""(?:(?:password|passwd|passphrase|passcode|pwd|pass|secret|credential|token|(?:api|access|private)[ _-]?key|authorization|auth|bearer|login)s?"""
-    r"""(?:[_-]?key|_[A-Za-z0-9]+|[0-9]+|(?-i:[A-Z][a-z0-9]+)){0,4}["']?(?:\x20{0,4}[:=]\x20{0,4}|\x20is\x20)["']?(?:(?:bearer|basic|token)\x20{1,4})?"""
+    r"""(?:_[A-Za-z0-9]++|[0-9]++|(?-i:[A-Z][a-z0-9]++)|-?key){0,4}+["']?(?:\x20{0,4}[:=]\x20{0,4}|\x20is\x20)["']?(?:(?:bearer|basic|token)\x20{1,4})?"""
     r"""|bearer\x20{1,4})["']?([^\s"'<>]{6,})""",
     re.I | re.A,
 )

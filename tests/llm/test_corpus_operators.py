@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,6 +197,13 @@ def test_credential_words_within_identifiers(before):
     assert secrets.mask_text(f"{before}x7Gq!pZ2vK9#qLw2 end") == f"{before}[SECRET] end"
 
 
+@pytest.mark.parametrize("text", ["pass" + "1" * 100_000, "token_" + "1" * 100_000, "pass" + "_" * 100_000, "secret" + "a" * 100_000, "login" + "1_" * 50_000])
+def test_long_runs_after_a_credential_word_take_no_time(text):
+    start = time.perf_counter()
+    assert secrets.find_secrets(text) == []
+    assert time.perf_counter() - start < 1
+
+
 def test_long_values_are_priced_whole():
     # A made-up key behind padding.
     assert secrets.guess_cost("=" * 64 + "x7Gq!pZ2vK9#qLw2") >= secrets.MIN_GUESSES_LOG10 > secrets.guess_cost("=" * 500)

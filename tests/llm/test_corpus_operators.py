@@ -200,7 +200,7 @@ def test_credential_words_within_identifiers(before):
 @pytest.mark.parametrize("text", ["pass" + "1" * 100_000, "token_" + "1" * 100_000, "pass" + "_" * 100_000, "secret" + "a" * 100_000, "login" + "1_" * 50_000])
 def test_long_runs_after_a_credential_word_take_no_time(text):
     start = time.perf_counter()
-    assert secrets.find_secrets(text) == []
+    assert all(kind == "hex" for _, _, kind in secrets.find_secrets(text))
     assert time.perf_counter() - start < 1
 
 

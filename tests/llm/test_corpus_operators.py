@@ -95,6 +95,20 @@ def test_corpus_keeps_repeated_and_unnamed_rows_once(spark, monkeypatch):
     assert sorted(map(str, (tuple(r)[:3] for r in mixed))) == sorted(map(str, rows))
 
 
+@pytest.mark.parametrize("rows", [0, 60])
+def test_corpus_from_start_to_end(spark, tmp_path, rows):
+    """Columns with names that the stages use come through, and so does an empty corpus."""
+    rng = random.Random(12)
+    texts = [prose(rng, 80) for _ in range(rows)]
+    texts[1:3] = texts[:1] and [texts[0], texts[0] + " password: x7Gqwv2pZ2vK9"]  # a copy and a made-up secret
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t), "kept", 7.0) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long, key string, rate double")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, 1, 0) for k in range(rows)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, texts[5])] if rows else [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in out} == {*range(rows)} - {1, 2, 5} and {r.key for r in out} <= {"kept"}
+
+
 def test_benchmark_passages_match_a_window_scan(spark, docs, texts):
     items = [(1, " ".join(texts[4].split()[:40]).upper()), (2, "one two"), (10, None), (None, "one"), (3, texts[7]), (3, texts[8])]
     windows: dict[tuple, set[str]] = {}

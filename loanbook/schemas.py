@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 # The lender's accepted-loans file: its 151 column names in file order. Fields bind by position,
 # so this order is the contract with every landing file.
 RAW_LOAN_COLUMNS: tuple[str, ...] = (
@@ -50,11 +48,6 @@ SOURCE_LINE = "source_line"
 SMOKE_COLUMNS: tuple[str, ...] = ("loan_id", "amount", "status")
 
 
-def all_text_schema(columns=RAW_LOAN_COLUMNS) -> StructType:
-    """Every column nullable text: a raw load can never fail on a type."""
-    return StructType([StructField(c, StringType(), True) for c in columns])
-
-
 # The staged loan table: output name, raw source column, and how the text is cleaned.
 # kinds: key (text unchanged), dec (decimal precision, scale), int_round (number rounded to int),
 # digits (first run of digits), emp (employment length), trim (category), month (Mon-YYYY date).

@@ -1,11 +1,13 @@
 """Near-duplicate texts: an exact Jaccard join on word shingles by T-occurrence search.
 
-Texts with the same shingle set are one class. For the rest, two steps find every linked pair:
+Texts with the same shingle set are one class. For the rest, three steps find every linked pair:
 
-1. Routing. Sets that reach the similarity differ in few shingles. The hash range is cut into more stretches than
+1. Counting. A set can only link if other sets hold enough of its shingles. Most texts have too many shingles of
+   their own, however long the passages are that they share, and leave here.
+2. Routing. Sets that reach the similarity differ in few shingles. The hash range is cut into more stretches than
    that, so two linked sets agree completely on some stretch. Texts that share a stretch's signature are joined
-   into cells; unrelated texts, even with long passages in common, hardly ever agree on one.
-2. Search. Within a cell, each text looks for earlier texts that reach the needed overlap in the inverted lists of
+   into cells.
+3. Search. Within a cell, each text looks for earlier texts that reach the needed overlap in the inverted lists of
    its shingles (DivideSkip): the short lists are merged with a heap, and only ids found often enough there are
    looked up in the long lists by binary search.
 
@@ -36,11 +38,16 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 #: Most sets in one slice of a cell.
 SLICE_SETS = 500
+#: Bytes of text whose shingles are counted in one task, and most shingles that are combined before they are sent there.
+COUNT_BYTES, COMBINED_SHINGLES = 12_000_000, 2_000_000
 #: Empty hash stretches that a set may have before they count as agreement, besides those to be expected.
 SPARE = 3
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
-_PROFILE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("signatures", pa.list_(pa.int64()))])
+_PROFILE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
+_SIGNATURES = pa.schema([("set_id", pa.int64()), ("signature", pa.int64())])
+_PARTS = pa.schema([("part", pa.int64()), ("sets", pa.list_(pa.int64())), ("known", pa.list_(pa.int32())), ("owners", pa.list_(pa.int16())), ("shingles", pa.list_(pa.int32()))])
+_SHARED = pa.schema([("set_id", pa.int64()), ("n_shared", pa.int64())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 
 
@@ -94,17 +101,97 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def profile(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+def profile(docs: DataFrame, shingle_words: int) -> DataFrame:
     def make():
         def one(doc_id, text):
             hashes = shingle_set(text, shingle_words)
-            yield doc_id, len(hashes), set_number(hashes), signatures(hashes, percent).view(np.int64)
+            yield doc_id, len(hashes), set_number(hashes)
 
         return one
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), make, _PROFILE)
 
 
+def cut_by_hash(sets: dict[int, np.ndarray], parts: int) -> Iterator[tuple]:
+    """The shingles of some sets, one row for each part of the hash range.
+
+    A shingle that several of these sets hold is sent once, without an owner, and counted as ``known`` for each of
+    them. So one that very many texts hold never gathers in one task.
+    """
+    names = np.fromiter(sets, np.int64, len(sets))
+    hashes, owners = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
+    order = np.argsort(hashes)
+    hashes, owners = hashes[order], owners[order]
+    again = np.concatenate([[False], hashes[1:] == hashes[:-1]])
+    shared = again | np.append(again[1:], False)
+    part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+    for start, end in zip(starts, np.append(starts[1:], len(part))):
+        here, at = np.unique(owners[start:end], return_inverse=True)
+        known = np.bincount(at[shared[start:end]], minlength=len(here))
+        sent = ~again[start:end]
+        at[shared[start:end]] = -1
+        yield int(part[start]), names[here], known.astype(np.int32), at[sent].astype(np.int16), hashes[start:end][sent].astype(np.uint32).view(np.int32)
+
+
+def count_shared(table: pa.Table) -> pa.Table:
+    """How many shingles of each set other sets hold too, in one part of the hash range."""
+    sets, known, owners, shingles = (table[name].combine_chunks() for name in ("sets", "known", "owners", "shingles"))
+    begin = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])[:-1]
+    names, owner, hashes = sets.flatten().to_numpy(), owners.flatten().to_numpy().astype(np.int64), shingles.flatten().to_numpy()
+    many = owner < 0
+    owner += np.repeat(begin, owners.value_lengths().to_numpy())
+    owner[many] = 0
+    order = np.argsort(hashes)
+    hashes, owner, many = hashes[order], owner[order], many[order]
+    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    holder = names[owner]
+    shared = (np.minimum.reduceat(holder, starts) < np.maximum.reduceat(holder, starts)) | np.logical_or.reduceat(many, starts)
+    shared = np.repeat(shared, np.diff(np.append(starts, len(hashes)))) & ~many
+    counts = np.bincount(owner[shared], minlength=len(names)) + known.flatten().to_numpy()
+    names, first = np.unique(names, return_index=True)
+    counts = counts[first]
+    return pa.table([names[counts > 0], counts[counts > 0]], schema=_SHARED)
+
+
+def shared_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(set_id, n_shared)``: how many of a set's shingles occur in other sets; sets without any are left out.
+
+    Within a part, shingles are told apart by 32 bits. Two that look alike can only raise a count.
+    """
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // COUNT_BYTES
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = {}, 0
+        for batch in batches:
+            for text in batch.column(0):
+                hashes = shingle_set(text.as_py(), shingle_words)
+                if len(hashes) and sets.setdefault(set_number(hashes), hashes) is hashes:
+                    held += len(hashes)
+                if held >= COMBINED_SHINGLES or len(sets) == 2**15 - 1:
+                    yield to_batch(list(cut_by_hash(sets, parts)), _PARTS)
+                    sets, held = {}, 0
+        if sets:
+            yield to_batch(list(cut_by_hash(sets, parts)), _PARTS)
+
+    rows = docs.select("text").mapInArrow(cut, from_arrow_schema(_PARTS))
+    return rows.groupBy("part").applyInArrow(count_shared, from_arrow_schema(_SHARED)).groupBy("set_id").agg(F.sum("n_shared").alias("n_shared"))
+
+
+def set_signatures(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """One row per signature of each set of ``texts`` (set_id, text)."""
+
+    def make():
+        def one(set_id, text):
+            hashes = shingle_set(text, shingle_words)
+            if set_number(hashes) == set_id:
+                yield from ((set_id, s) for s in signatures(hashes, percent).view(np.int64).tolist())
+
+        return one
+
+    return map_texts(texts.select("set_id", "text"), make, _SIGNATURES)
+
+
 def search(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """For each set, the earlier sets (by size) that it links with; ``side`` keeps to pairs from two sides.
 
@@ -190,8 +277,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = S
     their text are grouped by their texts. Other columns of ``docs`` are not read.
     """
     folder = new_work_dir(docs.sparkSession, "near_duplicates")
-    profiles = stored(profile(docs, percent, shingle_words), f"{folder}/profiles")
-    keys = profiles.select("set_id", F.explode("signatures").alias("signature"))
+    profiles = stored(profile(docs, shingle_words), f"{folder}/profiles")
+    sets = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
+    sets = stored(sets, f"{folder}/sets")
+    able = sets.join(shared_shingles(docs, shingle_words), "set_id").where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
+    able = stored(able.select("set_id", "first_id"), f"{folder}/able")
+    texts = stored(docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(able, "first_id").drop("first_id"), f"{folder}/texts")
+
+    keys = stored(set_signatures(texts, percent, shingle_words), f"{folder}/keys")
     # The smallest and largest set of a signature tell whether it is shared, without gathering its sets.
     shared = keys.groupBy("signature").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b < last").select("signature", "b")
     shared = stored(shared, f"{folder}/shared")
@@ -199,11 +292,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = S
     cells = stored(connected_components(meets, f"{folder}/cells"), f"{folder}/members")
 
     slices = cells.groupBy(F.col("root").alias("cell")).agg(F.ceil(F.count("*") / slice_sets).alias("slices"))
-    sets = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    sets = stored(sets, f"{folder}/sets")
-    chosen = cells.join(stored(slices, f"{folder}/slices"), F.col("root") == F.col("cell")).join(sets, F.col("node") == F.col("set_id"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text")
-    rows = chosen.join(texts, "first_id").withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
+    chosen = cells.join(stored(slices, f"{folder}/slices"), F.col("root") == F.col("cell"))
+    rows = texts.join(chosen, F.col("node") == F.col("set_id")).withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
     rows = rows.select("cell", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice", "set_id", "text")
     links = stored(search_cells(rows, percent, shingle_words), f"{folder}/links")

@@ -58,23 +58,34 @@ def nothing(docs):
     return docs.where("false")
 
 
-@pytest.mark.parametrize("slice_sets", [500, 5])
-def test_jaccard_groups_match_all_pairs(docs, texts, slice_sets):
+@pytest.mark.parametrize("slice_sets, width, percent", [(500, 3, 90), (5, 3, 90), (500, 5, 80), (5, 2, 60)])
+def test_jaccard_groups_match_all_pairs(docs, texts, monkeypatch, slice_sets, width, percent):
+    monkeypatch.setattr(ngram_join, "COUNT_BYTES", 20_000)
     sets = []
     for text in texts:
         words = SPACED_WORD.findall((text or "").translate(ASCII_LOWER))
-        sets.append({tuple(words[k : k + 3]) for k in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set())
     group = list(range(len(texts)))
     for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs, slice_sets=slice_sets).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs, percent, slice_sets, width).collect()}
     assert found == {k: (len(s), group[k]) for k, s in enumerate(sets)}
     assert len({*group}) < len(group)
 
 
+def test_only_shingles_of_other_texts_count_as_shared(spark, monkeypatch):
+    """A passage that every text holds is counted for each of them, and copies of one text do not count."""
+    monkeypatch.setattr(ngram_join, "COUNT_BYTES", 2_000)
+    passage = " ".join(f"p{k}" for k in range(20))
+    rows = [f"{passage} " + " ".join(f"w{n}x{k}" for k in range(30)) for n in range(40)] + ["no other text says this"] * 9
+    texts = spark.createDataFrame([(t,) for t in rows], "text string").repartition(7)
+    counts = {r.set_id: r.n_shared for r in ngram_join.shared_shingles(texts, 3).collect()}
+    assert counts == {ngram_join.set_number(ngram_join.shingle_set(t)): 18 for t in rows[:40]}
+
+
 def test_corpus_drops_copies_that_share_four_fifths_of_five_words(spark):
     words = [f"w{k}" for k in range(100)]
     near, far = words[:50] + ["changed"] + words[51:70] + ["changed"] + words[71:], words[:30] + ["changed"] + words[31:60] + ["changed"] + words[61:80] + ["changed"] + words[81:]

@@ -3,7 +3,8 @@
 Texts with the same shingle set are one class. For the rest, three steps find every linked pair:
 
 1. Counting. A set can only link if other sets hold enough of its shingles. Most texts have too many shingles of
-   their own, however long the passages are that they share, and leave here.
+   their own, however long the passages are that they share, and leave here. A share of the hash range already shows
+   that for nearly all of them, so only the texts that are left have all their shingles counted.
 2. Routing. Sets that reach the similarity differ in few shingles. The hash range is cut into more stretches than
    that, so two linked sets agree completely on some stretch. Texts that share a stretch's signature are joined
    into cells.
@@ -44,9 +45,10 @@ COUNT_BYTES, COMBINED_SHINGLES = 12_000_000, 2_000_000
 SPARE = 3
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
-_PROFILE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
+_PROFILE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("n_counted", pa.int64()), ("set_id", pa.int64())])
 _SIGNATURES = pa.schema([("set_id", pa.int64()), ("signature", pa.int64())])
 _PARTS = pa.schema([("part", pa.int64()), ("sets", pa.list_(pa.int64())), ("known", pa.list_(pa.int32())), ("owners", pa.list_(pa.int16())), ("shingles", pa.list_(pa.int32()))])
+_COUNTS = pa.schema([("bucket", pa.int64()), ("sets", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
 _SHARED = pa.schema([("set_id", pa.int64()), ("n_shared", pa.int64())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 
@@ -101,19 +103,29 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def profile(docs: DataFrame, shingle_words: int) -> DataFrame:
+def counted_share(percent: int) -> float:
+    """The share of the hash range that is counted first: a text without shared shingles has far too many of its own there."""
+    return min(1.0, 2.5 * (100 - percent) / 100)
+
+
+def within_share(hashes: np.ndarray, share: float) -> np.ndarray:
+    """The hashes, which are sorted, in the first ``share`` of the hash range."""
+    return hashes[: np.searchsorted(hashes >> np.uint64(32), np.uint64(share * 2**32))]
+
+
+def profile(docs: DataFrame, shingle_words: int, share: float) -> DataFrame:
     def make():
         def one(doc_id, text):
             hashes = shingle_set(text, shingle_words)
-            yield doc_id, len(hashes), set_number(hashes)
+            yield doc_id, len(hashes), len(within_share(hashes, share)), set_number(hashes)
 
         return one
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), make, _PROFILE)
 
 
-def cut_by_hash(sets: dict[int, np.ndarray], parts: int) -> Iterator[tuple]:
-    """The shingles of some sets, one row for each part of the hash range.
+def cut_by_hash(sets: dict[int, np.ndarray], parts: int, share: float) -> Iterator[tuple]:
+    """The shingles of some sets, one row for each part of the first ``share`` of the hash range.
 
     A shingle that several of these sets hold is sent once, without an owner, and counted as ``known`` for each of
     them. So one that very many texts hold never gathers in one task.
@@ -124,7 +136,7 @@ def cut_by_hash(sets: dict[int, np.ndarray], parts: int) -> Iterator[tuple]:
     hashes, owners = hashes[order], owners[order]
     again = np.concatenate([[False], hashes[1:] == hashes[:-1]])
     shared = again | np.append(again[1:], False)
-    part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    part = (hashes >> np.uint64(32)) * np.uint64(parts) // np.uint64(share * 2**32)
     starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
     for start, end in zip(starts, np.append(starts[1:], len(part))):
         here, at = np.unique(owners[start:end], return_inverse=True)
@@ -134,8 +146,8 @@ def cut_by_hash(sets: dict[int, np.ndarray], parts: int) -> Iterator[tuple]:
         yield int(part[start]), names[here], known.astype(np.int32), at[sent].astype(np.int16), hashes[start:end][sent].astype(np.uint32).view(np.int32)
 
 
-def count_shared(table: pa.Table) -> pa.Table:
-    """How many shingles of each set other sets hold too, in one part of the hash range."""
+def count_shared(table: pa.Table, buckets: int) -> pa.Table:
+    """How many shingles of each set other sets hold too, in one part of the hash range; one row per bucket of sets."""
     sets, known, owners, shingles = (table[name].combine_chunks() for name in ("sets", "known", "owners", "shingles"))
     begin = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])[:-1]
     names, owner, hashes = sets.flatten().to_numpy(), owners.flatten().to_numpy().astype(np.int64), shingles.flatten().to_numpy()
@@ -151,31 +163,47 @@ def count_shared(table: pa.Table) -> pa.Table:
     counts = np.bincount(owner[shared], minlength=len(names)) + known.flatten().to_numpy()
     names, first = np.unique(names, return_index=True)
     counts = counts[first]
-    return pa.table([names[counts > 0], counts[counts > 0]], schema=_SHARED)
+    names, counts = names[counts > 0], counts[counts > 0]
+    bucket = names % buckets
+    order = np.argsort(bucket, kind="stable")
+    held, starts = np.unique(bucket[order], return_index=True)
+    ends = pa.array(np.append(starts, len(order)), pa.int32())
+    lists = (pa.ListArray.from_arrays(ends, pa.array(values[order], kind)) for values, kind in ((names, pa.int64()), (counts, pa.int32())))
+    return pa.table([pa.array(held, pa.int64()), *lists], schema=_COUNTS)
+
+
+def add_counts(table: pa.Table) -> pa.Table:
+    """The sum of each set's counts over all parts, for one bucket of sets."""
+    names, at = np.unique(table["sets"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    counts = np.bincount(at, table["counts"].combine_chunks().flatten().to_numpy(), len(names))
+    return pa.table([names, counts.astype(np.int64)], schema=_SHARED)
 
 
-def shared_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, shingle_words: int, share: float = 1.0) -> DataFrame:
     """``(set_id, n_shared)``: how many of a set's shingles occur in other sets; sets without any are left out.
 
-    Within a part, shingles are told apart by 32 bits. Two that look alike can only raise a count.
+    Only shingles in the first ``share`` of the hash range are counted. Within a part, shingles are told apart by 32
+    bits. Two that look alike can only raise a count.
     """
-    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // COUNT_BYTES
+    parts = 1 + int(share * (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)) // COUNT_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, held = {}, 0
         for batch in batches:
             for text in batch.column(0):
                 hashes = shingle_set(text.as_py(), shingle_words)
-                if len(hashes) and sets.setdefault(set_number(hashes), hashes) is hashes:
-                    held += len(hashes)
+                counted = within_share(hashes, share).copy()
+                if len(counted) and sets.setdefault(set_number(hashes), counted) is counted:
+                    held += len(counted)
                 if held >= COMBINED_SHINGLES or len(sets) == 2**15 - 1:
-                    yield to_batch(list(cut_by_hash(sets, parts)), _PARTS)
+                    yield to_batch(list(cut_by_hash(sets, parts, share)), _PARTS)
                     sets, held = {}, 0
         if sets:
-            yield to_batch(list(cut_by_hash(sets, parts)), _PARTS)
+            yield to_batch(list(cut_by_hash(sets, parts, share)), _PARTS)
 
     rows = docs.select("text").mapInArrow(cut, from_arrow_schema(_PARTS))
-    return rows.groupBy("part").applyInArrow(count_shared, from_arrow_schema(_SHARED)).groupBy("set_id").agg(F.sum("n_shared").alias("n_shared"))
+    counts = rows.groupBy("part").applyInArrow(lambda table: count_shared(table, parts), from_arrow_schema(_COUNTS))
+    return counts.groupBy("bucket").applyInArrow(add_counts, from_arrow_schema(_SHARED))
 
 
 def set_signatures(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -277,12 +305,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = S
     their text are grouped by their texts. Other columns of ``docs`` are not read.
     """
     folder = new_work_dir(docs.sparkSession, "near_duplicates")
-    profiles = stored(profile(docs, shingle_words), f"{folder}/profiles")
-    sets = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
-    sets = stored(sets, f"{folder}/sets")
-    able = sets.join(shared_shingles(docs, shingle_words), "set_id").where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
-    able = stored(able.select("set_id", "first_id"), f"{folder}/able")
-    texts = stored(docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(able, "first_id").drop("first_id"), f"{folder}/texts")
+    share = counted_share(percent)
+    profiles = stored(profile(docs, shingle_words, share), f"{folder}/profiles")
+    sizes = [F.first(c).alias(c) for c in ("n_shingles", "n_counted")]
+    sets = stored(profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), *sizes), f"{folder}/sets")
+    own = F.col("n_counted") - F.coalesce("n_shared", F.lit(0))
+    able = sets.join(shared_shingles(docs, shingle_words, share), "set_id", "left").where(100 * own <= (100 - percent) * F.col("n_shingles"))
+    able = stored(able.select("set_id", "first_id", "n_shingles"), f"{folder}/able")
+    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(able.drop("n_shingles"), "first_id").drop("first_id")
+    texts = stored(texts, f"{folder}/texts")
+    if share < 1:
+        # Texts that link are both still here, so the rest is counted among these alone.
+        able = able.join(shared_shingles(texts, shingle_words), "set_id").where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
+        texts = texts.join(stored(able.select("set_id"), f"{folder}/still_able"), "set_id", "left_semi")
 
     keys = stored(set_signatures(texts, percent, shingle_words), f"{folder}/keys")
     # The smallest and largest set of a signature tell whether it is shared, without gathering its sets.

@@ -12,6 +12,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,22 @@ def test_only_shingles_of_other_texts_count_as_shared(spark, monkeypatch):
     assert counts == {ngram_join.set_number(ngram_join.shingle_set(t)): 18 for t in rows[:40]}
 
 
+def test_counts_leave_a_task_as_one_row_per_bucket():
+    """Texts spread over all parts of the hash range, so a row for each text and part would outgrow the texts."""
+    hashes = {k: ngram_join.shingle_set(" ".join(f"w{n}" for n in range(k, k + 200))) for k in range(50)}
+    parts = list(ngram_join.cut_by_hash({k: ngram_join.within_share(h, 0.5) for k, h in hashes.items()}, 4, 0.5))
+    assert sorted(r[0] for r in parts) == [0, 1, 2, 3]
+    table = pa.Table.from_batches([ngram_join.to_batch(parts[:1], ngram_join._PARTS)])
+    assert ngram_join.count_shared(table, 3).num_rows == 3
+
+
+def test_corpus_joins_small_key_lists_without_shuffling_texts(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "repeat(cast(id as string), 50) as text")
+    left = corpus_pipeline.without(docs, corpus_pipeline.by_key(docs.where("doc_id < 3")).distinct())
+    assert left.count() == 197
+    assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_corpus_drops_copies_that_share_four_fifths_of_five_words(spark):
     words = [f"w{k}" for k in range(100)]
     near, far = words[:50] + ["changed"] + words[51:70] + ["changed"] + words[71:], words[:30] + ["changed"] + words[31:60] + ["changed"] + words[61:80] + ["changed"] + words[81:]

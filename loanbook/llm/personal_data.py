@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanbook.llm.components import stored
 from loanbook.session import new_work_dir, read_table
 
 #: Fixed kinds in the order in which spans are listed, with their patterns.
@@ -33,8 +34,7 @@ GENERATORS = {
     "address": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64} ?[(\[]?(?:at|AT|@)[)\]]? ?[A-Za-z0-9-]{1,63}(?: ?[(\[]?(?:dot|DOT)[)\]]? ?|\.)[A-Za-z]{2,24}(?![A-Za-z0-9])",
 }
 KINDS = [*PATTERNS, *GENERATORS]
-#: Most candidates that the trees are fitted on, and the precision that the threshold keeps on held-out ones.
-MAX_TRAINING_ROWS = 20_000
+#: The precision that the threshold keeps on held-out candidates.
 MIN_PRECISION = 0.95
 
 _FEATURES = ["size", "digits", "groups", "longest", "brackets", "dots", "dashes", "spaces", "letters", "at", "named", "inside"]
@@ -88,22 +88,32 @@ def with_features(spans: DataFrame) -> DataFrame:
     )
 
 
-def accepted(spans: DataFrame, max_rows: int = MAX_TRAINING_ROWS, min_precision: float = MIN_PRECISION) -> DataFrame | None:
+def known_formats(spans: DataFrame) -> DataFrame:
+    """All matches of the fixed patterns, right or failed: one row for those alike in features, with their number as ``weight``.
+
+    A quarter of the matches, chosen by hash, is ``held`` out.
+    """
+    held = F.xxhash64("key", "kind", "start") % 4 == 0
+    known = with_features(spans.where(F.col("kind").isin(list(PATTERNS))))
+    return known.groupBy(*_FEATURES, F.col("valid").cast("double").alias("label"), held.alias("held")).agg(F.count("*").cast("double").alias("weight"))
+
+
+def accepted(spans: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame | None:
     """Generated candidates that the trees accept; None when there is nothing to learn from.
 
-    The trees learn from the fixed patterns' matches, right or failed, in a sample chosen by hash. A quarter of it is
-    held out, and the threshold is the lowest score from which on the held-out matches keep the precision.
+    The trees learn from all of the fixed patterns' matches that are not held out. The threshold is the lowest score
+    from which on the held-out matches keep the precision.
     """
-    rows = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(with_features(spans))
-    known = rows.where(F.col("kind").isin(list(PATTERNS))).select("features", F.col("valid").cast("double").alias("label"), F.xxhash64("key", "kind", "start").alias("order"))
-    sample = known.orderBy("order").limit(max_rows)
-    train, held = sample.where("order % 4 <> 0"), sample.where("order % 4 = 0")
-    counts = train.agg(F.count("*"), F.sum("label")).first()
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    known = assembler.transform(stored(known_formats(spans), new_work_dir(spans.sparkSession, "known_formats")))
+    train, held = known.where("not held"), known.where("held")
+    counts = train.agg(F.sum("weight"), F.sum(F.col("label") * F.col("weight"))).first()
     if not counts[0] or counts[1] in (0, counts[0]):
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(train)
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(train)
     scored = lambda df: model.transform(df).withColumn("p", F.floor(vector_to_array("probability")[1] * 50) / 50)
-    bins = sorted((tuple(r) for r in scored(held).groupBy("p").agg(F.count("*"), F.sum("label")).collect()), reverse=True)
+    bins = scored(held).groupBy("p").agg(F.sum("weight"), F.sum(F.col("label") * F.col("weight"))).collect()
+    bins = sorted((tuple(r) for r in bins), reverse=True)
     threshold, all_rows, right = None, 0, 0
     for p, n, good in bins:
         all_rows, right = all_rows + n, right + good
@@ -111,7 +121,8 @@ def accepted(spans: DataFrame, max_rows: int = MAX_TRAINING_ROWS, min_precision:
             threshold = p
     if threshold is None:
         return None
-    return scored(rows.where(F.col("kind").isin(list(GENERATORS)))).where(F.col("p") >= max(threshold, 0.5)).select("key", "kind", "start", "end")
+    rows = assembler.transform(with_features(spans.where(F.col("kind").isin(list(GENERATORS)))))
+    return scored(rows).where(F.col("p") >= max(threshold, 0.5)).select("key", "kind", "start", "end")
 
 
 def without_overlaps(fixed: DataFrame, extra: DataFrame) -> DataFrame:

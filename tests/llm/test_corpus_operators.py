@@ -96,6 +96,13 @@ def test_counts_leave_a_task_as_one_row_per_bucket():
     assert ngram_join.count_shared(table, 3).num_rows == 3
 
 
+def test_personal_data_learns_from_every_match_of_a_fixed_pattern(spark):
+    spans = spark.range(30_000).selectExpr("id as key", "'ip' as kind", "0 as start", "7 as end", "'1.2.3.' || id % 400 as match", "'' as left", "'' as right", "id % 400 < 256 as valid")
+    known = personal_data.known_formats(spans)
+    assert known.agg(F.sum("weight")).first()[0] == 30_000 and known.count() < 100
+    assert known.where("held").agg(F.sum("weight")).first()[0] == pytest.approx(7_500, rel=0.1)
+
+
 def test_corpus_joins_small_key_lists_without_shuffling_texts(spark):
     docs = spark.range(200).selectExpr("id as doc_id", "repeat(cast(id as string), 50) as text")
     left = corpus_pipeline.without(docs, corpus_pipeline.by_key(docs.where("doc_id < 3")).distinct())

@@ -36,6 +36,8 @@ GRAM, PREFIX_GRAMS = 2, 3
 STRETCH = 3
 #: Words that one task counts before it hands on its counts.
 MAX_COUNTED = 500_000
+#: Words whose keys one task makes. Stored, the vocabulary is so small that it would be read by a task or two.
+TASK_WORDS = 20_000
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _APART = bytes(b for b in range(0xC0) if not chr(b).isascii() or not chr(b).isalpha())
@@ -44,9 +46,14 @@ _COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64())])
 _ENTRIES = pa.schema([("key", pa.int64()), ("last", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
 
 
+def latin_letters(text: str | None) -> bytes:
+    """One Latin-1 byte per character: the letters A-Z, a-z and U+00C0 to U+00FF with A-Z lower-cased, and spaces for the rest."""
+    return (text or "").encode("latin-1", "replace").translate(_LETTERS)
+
+
 def latin_words(text: str | None) -> list[bytes]:
-    """Runs of the letters A-Z, a-z and U+00C0 to U+00FF as Latin-1 bytes, with A-Z lower-cased."""
-    return (text or "").encode("latin-1", "replace").translate(_LETTERS).split()
+    """Runs of these letters."""
+    return latin_letters(text).split()
 
 
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -147,9 +154,15 @@ class GramOrder:
                     yield key, last, word, n
 
 
+def spread(words: DataFrame) -> DataFrame:
+    """The vocabulary in as many tasks as its size asks for."""
+    return words.repartition(1 + words.count() // TASK_WORDS)
+
+
 def near_words(words: DataFrame, path: str) -> DataFrame:
     """``(word, n, near, near_n)`` of all words one inserted, deleted or replaced letter apart, in both directions."""
     order = GramOrder(gram_counts(words))
+    words = spread(words)
     wanted = map_texts(words.select("word", "n"), lambda: order.wanted, _ENTRIES)
     answers = map_texts(words.select("word", "n"), lambda: order.answers, _ENTRIES)
     answers = answers.select("key", F.col("last").alias("near_last"), F.col("word").alias("near"), F.col("n").alias("near_n"))

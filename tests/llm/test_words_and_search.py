@@ -34,6 +34,12 @@ def near(a: str, b: str) -> bool:
     return short[same + (len(short) == len(long)) :] == long[same + 1 :]
 
 
+def test_vocabulary_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "TASK_WORDS", 10)
+    words = spark.range(35).selectExpr("concat('word', id) AS word", "id AS n").coalesce(1)
+    assert spelling.spread(words).rdd.getNumPartitions() == 4
+
+
 def test_variants_match_all_pairs(spark):
     rng = random.Random(4)
     words = [made_up_word(rng) for _ in range(60)] + ["aaaaaaaa", "aaaaaaa", "abababab", "babababa", "ABABABABA"]

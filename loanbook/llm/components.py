@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Most rows of up to three numbers each that are sent whole to every executor; they fit into a heap of 750 MB.
+MAX_SENT_ROWS = 2_000_000
+
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write to the shared folder and read back: cuts the lineage, and lets joins split hot keys."""
@@ -12,6 +15,15 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_keys(keys: DataFrame, path: str) -> DataFrame:
+    """``stored`` for rows of a few numbers that texts are joined with.
+
+    Up to ``MAX_SENT_ROWS``, the keys go to the texts. Only with more keys are the texts shuffled to meet them.
+    """
+    keys = stored(keys, path)
+    return F.broadcast(keys) if keys.count() <= MAX_SENT_ROWS else keys
+
+
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """``(node, root)`` for every node of ``edges`` (a, b), where ``root`` is the component's smallest node.
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loanbook.llm.components import connected_components, stored
+from loanbook.llm.components import connected_components, stored, stored_keys
 from loanbook.llm.text import map_texts, spaced_words, to_batch
 from loanbook.session import new_work_dir, read_table
 
@@ -263,8 +263,8 @@ def search(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None)
             yield int(order[q]), order[linked]
 
 
-def search_cells(rows: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Search each cell's rows (cell, low, high, slice, set_id, text), streamed one cell at a time."""
+def search_cells(rows: DataFrame, percent: int, shingle_words: int, tasks: int) -> DataFrame:
+    """Search each cell's rows (cell, low, high, slice, set_id, text), streamed one cell at a time, in so many tasks."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -294,7 +294,7 @@ def search_cells(rows: DataFrame, percent: int, shingle_words: int) -> DataFrame
             if out:
                 yield to_batch(out, _LINKS)
 
-    return rows.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high").mapInArrow(run, from_arrow_schema(_LINKS))
+    return rows.repartition(tasks, "cell", "low", "high").sortWithinPartitions("cell", "low", "high").mapInArrow(run, from_arrow_schema(_LINKS))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = SLICE_SETS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -312,12 +312,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = S
     own = F.col("n_counted") - F.coalesce("n_shared", F.lit(0))
     able = sets.join(shared_shingles(docs, shingle_words, share), "set_id", "left").where(100 * own <= (100 - percent) * F.col("n_shingles"))
     able = stored(able.select("set_id", "first_id", "n_shingles"), f"{folder}/able")
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(able.drop("n_shingles"), "first_id").drop("first_id")
+    wanted = stored_keys(able.drop("n_shingles"), f"{folder}/wanted")
+    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(wanted, "first_id").drop("first_id")
     texts = stored(texts, f"{folder}/texts")
     if share < 1:
         # Texts that link are both still here, so the rest is counted among these alone.
         able = able.join(shared_shingles(texts, shingle_words), "set_id").where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
-        texts = texts.join(stored(able.select("set_id"), f"{folder}/still_able"), "set_id", "left_semi")
+        texts = texts.join(stored_keys(able.select("set_id"), f"{folder}/still_able"), "set_id", "left_semi")
 
     keys = stored(set_signatures(texts, percent, shingle_words), f"{folder}/keys")
     # The smallest and largest set of a signature tell whether it is shared, without gathering its sets.
@@ -327,11 +328,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_sets: int = S
     cells = stored(connected_components(meets, f"{folder}/cells"), f"{folder}/members")
 
     slices = cells.groupBy(F.col("root").alias("cell")).agg(F.ceil(F.count("*") / slice_sets).alias("slices"))
-    chosen = cells.join(stored(slices, f"{folder}/slices"), F.col("root") == F.col("cell"))
-    rows = texts.join(chosen, F.col("node") == F.col("set_id")).withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
+    chosen = cells.join(stored(slices, f"{folder}/slices"), F.col("root") == F.col("cell")).select(F.col("node").alias("set_id"), "cell", "slices")
+    chosen = stored_keys(chosen, f"{folder}/chosen")
+    rows = texts.join(chosen, "set_id").withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
     rows = rows.select("cell", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice", "set_id", "text")
-    links = stored(search_cells(rows, percent, shingle_words), f"{folder}/links")
+    links = stored(search_cells(rows, percent, shingle_words, 1 + chosen.count() // slice_sets), f"{folder}/links")
 
     groups = stored(connected_components(links.select("a", "b"), f"{folder}/groups"), f"{folder}/roots")
     named = groups.join(sets, F.col("node") == F.col("set_id")).select("node", "root", "first_id")

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loanbook.llm import decontamination, licenses, mixing, ngram_join, personal_data, quality, secrets, token_counts, toxicity, warc
+from loanbook.llm import components, decontamination, licenses, mixing, ngram_join, personal_data, quality, secrets, token_counts, toxicity, warc
 from loanbook.session import new_work_dir
 
 SYLLABLES = "an ti on er sh ou ble ing re th ea st".split()
@@ -110,6 +110,21 @@ def test_corpus_joins_small_key_lists_without_shuffling_texts(spark):
     assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("most, shuffled", [(3, False), (2, True)])
+def test_key_lists_are_sent_to_the_texts_up_to_a_limit(spark, monkeypatch, most, shuffled):
+    """Key lists that Spark alone would not send, as they are above its own threshold."""
+    monkeypatch.setattr(components, "MAX_SENT_ROWS", most)
+    docs = spark.range(200).selectExpr("id as doc_id", "repeat(cast(id as string), 50) as text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = corpus_pipeline.without(docs, corpus_pipeline.by_key(docs.where("doc_id < 3")))
+        assert left.count() == 197
+        assert ("Exchange hashpartitioning" in left._jdf.queryExecution().executedPlan().toString()) == shuffled
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_corpus_drops_copies_that_share_four_fifths_of_five_words(spark):
     words = [f"w{k}" for k in range(100)]
     near, far = words[:50] + ["changed"] + words[51:70] + ["changed"] + words[71:], words[:30] + ["changed"] + words[31:60] + ["changed"] + words[61:80] + ["changed"] + words[81:]

@@ -29,14 +29,17 @@ def lasting_totals(payments: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy("loan_id").orderBy("hour")
     total = F.sum("amount").over(by_hour.rowsBetween(Window.unboundedPreceding, 0))
     totals = hours.withColumn("total", total).withColumn("low", F.col("total") - F.col("amount") + F.col("lowest"))
-    later = F.min("low").over(by_hour.rowsBetween(1, Window.unboundedFollowing))
+    # Counted from the last hour back, each row adds to a running minimum; a frame reaching forward is read anew per row.
+    latest_first = Window.partitionBy("loan_id").orderBy(F.desc("hour"))
+    later = F.min("low").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
     return totals.select("loan_id", "hour", "total", F.least("total", later).alias("lasting"))
 
 
 def covered_installments(totals: DataFrame, loans: DataFrame) -> DataFrame:
-    """Per loan, its final total and ``steps``: up to which installment each date's payments covered it for good.
+    """Per loan, its final total and ``dates``: when each covered installment was covered for good, in their order.
 
-    A step covers at least one installment of the schedule, so a loan has no more steps than installments.
+    Lasting totals never fall, so each hour covers the installments right after those covered before it. An hour that
+    covers none is left out, so a loan has no more steps than installments.
     """
     by_hour = Window.partitionBy("loan_id").orderBy("hour")
     before = F.coalesce(F.lag("lasting").over(by_hour), F.lit(0))
@@ -46,10 +49,13 @@ def covered_installments(totals: DataFrame, loans: DataFrame) -> DataFrame:
         return F.greatest(F.expr(f"CAST({total} * 100 AS BIGINT) DIV CAST(installment_amount * 100 AS BIGINT)"), F.lit(0))
 
     up_to = F.least(covered("lasting"), F.col("installments"))
-    step = F.when(up_to > covered("before"), F.struct(up_to.alias("up_to"), D.utc_date(F.col("hour")).alias("paid_on")))
-    return known.groupBy("loan_id").agg(
-        F.max_by("total", "hour").alias("total"), F.array_sort(F.collect_list(step)).alias("steps")
+    newly = (up_to - covered("before")).cast("int")
+    step = F.when(newly > 0, F.struct("hour", D.utc_date(F.col("hour")).alias("paid_on"), newly.alias("newly")))
+    steps = known.groupBy("loan_id").agg(
+        F.max_by("total", "hour").alias("total"), F.sort_array(F.collect_list(step)).alias("steps")
     )
+    dates = F.flatten(F.transform("steps", lambda s: F.array_repeat(s.paid_on, s.newly)))
+    return steps.select("loan_id", "total", dates.alias("dates"))
 
 
 def apply_payments_to_installments(payments: DataFrame, loans: DataFrame) -> DataFrame:
@@ -60,15 +66,15 @@ def apply_payments_to_installments(payments: DataFrame, loans: DataFrame) -> Dat
     """
     due = P.due_months(loans.where("installment_amount > 0"), cap_on_charge_off=True)
     schedules = due.groupBy("loan_id", "installment_amount").agg(
-        F.array_sort(F.collect_list("due_month")).alias("months"), F.count(F.lit(1)).alias("installments")
+        F.sort_array(F.collect_list("due_month")).alias("months"), F.count(F.lit(1)).alias("installments")
     )
     steps = covered_installments(lasting_totals(payments), schedules)
     rows = schedules.join(steps, "loan_id", "left").select(
-        "loan_id", "installment_amount", "steps", F.coalesce("total", F.lit(0)).alias("total"),
+        "loan_id", "installment_amount", "dates", F.coalesce("total", F.lit(0)).alias("total"),
         F.posexplode("months").alias("earlier", "due_month"),
     )
     number = F.col("earlier") + 1
-    covered_on = F.expr("get(filter(steps, s -> s.up_to > earlier), 0).paid_on")
+    covered_on = F.get("dates", F.col("earlier"))
     open_amount = (number * F.col("installment_amount") - F.col("total")).cast("decimal(25,2)")
     return rows.select(
         "loan_id", number.alias("installment_no"), "due_month", covered_on.alias("covered_on"),

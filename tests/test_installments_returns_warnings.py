@@ -42,6 +42,12 @@ def test_early_payments_and_reversals(spark):
     ]
 
 
+def test_busy_loans_are_summed_in_one_pass(spark, capsys):
+    allocation.lasting_totals(payment_rows(spark, [("a", "2018-01-05", "250")])).explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding$" in plan and "unboundedfollowing$" not in plan
+
+
 def test_coverage_follows_its_definition(spark):
     rng = random.Random(1)
     rows = [(rng.choice("xyz"), f"2018-{rng.randint(1, 12):02d}-{rng.randint(1, 28):02d}T{rng.randint(0, 2):02d}:{rng.randint(0, 59):02d}", str(rng.choice([50, 100, 130, -60]))) for _ in range(150)]
